@@ -31,16 +31,21 @@ def micros_of_day(c: Column) -> Column:
     return (F.hour(c).cast("bigint") * 3600 + F.minute(c) * 60) * 1_000_000 + (seconds * 1_000_000).cast("bigint")
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from start to end of zone-less timestamps (wall clock)."""
+    s, e = col_(start), col_(end)
+    return F.datediff(F.to_date(e), F.to_date(s)).cast("bigint") * F.lit(MICROS_PER_DAY) + (
+        micros_of_day(e) - micros_of_day(s)
+    )
+
+
 def duration_hours(start: Column | str, end: Column | str) -> Column:
     """Whole hours from start to end, truncated toward zero; NULL-safe.
 
     Computed on the wall-clock values (calendar days plus time of day), so a
     zone-less timestamp gives the same answer whatever the session time zone.
     """
-    s, e = col_(start), col_(end)
-    micros = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint") * F.lit(MICROS_PER_DAY) + (
-        micros_of_day(e) - micros_of_day(s)
-    )
+    micros = micros_between(start, end)
     whole = micros - micros % F.lit(MICROS_PER_HOUR)
     return (whole / F.lit(MICROS_PER_HOUR)).cast("bigint")
 

@@ -56,4 +56,4 @@ def parse_decimal(c: Column | str, precision: int = 20, scale: int = 6) -> Colum
 def parse_date_dmy(c: Column | str) -> Column:
     """day/month/four-digit year, leading zeros optional; the date must exist."""
     s = as_text(c)
-    return F.when(s.rlike(DATE_DMY_PATTERN), F.try_to_date(s, F.lit("d/M/yyyy")))
+    return F.when(s.rlike(DATE_DMY_PATTERN), F.try_to_date(s, "d/M/yyyy"))
