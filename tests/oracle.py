@@ -61,3 +61,12 @@ def assert_same_rows(df, folder: str, sql: str, float_tol: float = 1e-6) -> int:
             else:
                 assert va == ve, (ra, re_)
     return len(a)
+
+
+def compare_with_spark(spark_df, folder, sql):
+    """Like assert_same_rows, returning (ok, message) instead of raising."""
+    try:
+        n = assert_same_rows(spark_df, folder, sql)
+        return True, f"{n} rows"
+    except AssertionError as exc:
+        return False, str(exc)[:400]
