@@ -8,8 +8,8 @@
   distance of that fact; the fact table is written as a new version.
 
 Each load is a fixed number of Spark jobs whatever the row count: stage the
-rows to apply once (a checkpoint on shared storage, so later steps and
-retries read the same rows), validate them, write new members in one commit,
+rows to apply once (written under the warehouse folder on shared storage, so
+later steps and retries read the same rows), validate them, write new members in one commit,
 then facts and the load report in a second.  A load stopped at any point and
 run again reuses committed members and skips committed facts, so re-running
 is always safe.
@@ -62,7 +62,6 @@ from drydock.schema import (
     VESSEL_SPEC,
     WAREHOUSE_SCHEMAS,
 )
-from drydock.session import ensure_checkpoint_dir
 from drydock.sources.tables import SourceTables
 from drydock.sources.warehouse import Warehouse
 
@@ -90,10 +89,6 @@ class LoadPlan:
     report: DataFrame
 
 
-def _stage(df: DataFrame) -> DataFrame:
-    """Materialise rows on shared storage; later steps and retries reuse them."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
 
 
 def _count(df: DataFrame | None) -> DataFrame:
@@ -184,7 +179,7 @@ def plan_operational(wh: Warehouse, src: SourceTables, fanout: bool = False) ->
     flagged = extracted.join(loaded, extracted.idviagem == loaded._loaded, "left").withColumn(
         "_apply", F.col("_loaded").isNull()
     ).drop("_loaded")
-    staged = _stage(flagged)
+    staged = wh.stage(flagged, "extract")
     new = staged.where("_apply")
 
     raise_if_any(
@@ -220,9 +215,10 @@ def plan_operational(wh: Warehouse, src: SourceTables, fanout: bool = False) ->
         "idlocalizacao",
         "_ord",
     )
-    dates = _stage(
+    dates = wh.stage(
         resolve_dates(wh.read(D_DATE), new, "idviagem", ["datapartida", "datachegada"],
-                      next_key(wh.read(D_DATE), "idtempo"))
+                      next_key(wh.read(D_DATE), "idtempo")),
+        "dates",
     )
     new_dates = dates.where("_new")
 
@@ -294,9 +290,9 @@ def plan_voyage_file(
     raise_if_any(unparsed_ids(lines), "voyage ids that are not integers")
     typed, failures = stage_voyages(lines, wh.fact)
     raise_if_any(failures, "malformed fields on lines to load")
-    staged = _stage(typed)
+    staged = wh.stage(typed, "lines")
 
-    vessel_map = _stage(
+    vessel_map = wh.stage(
         resolve_by_natural_key(
             wh.read(D_VESSEL), staged, VESSEL_SPEC,
             {
@@ -305,9 +301,10 @@ def plan_voyage_file(
             },
             "linha", next_key(wh.read(D_VESSEL), "idbarco", key_floor),
             derive=lambda m: m.withColumn("tamanho", impute_vessel_size(*[F.col(k) for k in key_names(VESSEL_SPEC)])),
-        )
+        ),
+        "vessels",
     )
-    skipper_map = _stage(
+    skipper_map = wh.stage(
         resolve_by_natural_key(
             wh.read(D_SKIPPER), staged, SKIPPER_SPEC,
             {
@@ -315,18 +312,21 @@ def plan_voyage_file(
                 "certificacao": F.col("certificacao"), "sexo": F.col("sexo"),
             },
             "linha", next_key(wh.read(D_SKIPPER), "idcondutor", key_floor),
-        )
+        ),
+        "skippers",
     )
-    location_map = _stage(
+    location_map = wh.stage(
         resolve_by_natural_key(
             wh.read(D_LOCATION), staged, LOCATION_SPEC,
             {"cidade": F.col("cidade_origem"), "pais": F.col("pais_origem")},
             "linha", next_key(wh.read(D_LOCATION), "idlocalizacao", key_floor),
-        )
+        ),
+        "locations",
     )
-    dates = _stage(
+    dates = wh.stage(
         resolve_dates(wh.read(D_DATE), staged, "linha", ["datapartida", "datachegada"],
-                      next_key(wh.read(D_DATE), "idtempo"))
+                      next_key(wh.read(D_DATE), "idtempo")),
+        "dates",
     )
 
     rows = staged
@@ -388,7 +388,7 @@ def enrich(wh: Warehouse, raw_lines: DataFrame, label: str = "enrich") -> LoadRe
     spark = wh.spark
     lines = condition_lines(raw_lines)
     raise_if_any(condition_failures(lines, include_labels=False), "malformed conditions lines")
-    winners = _stage(winning_conditions(lines))
+    winners = wh.stage(winning_conditions(lines), "conditions")
     raise_if_any(
         winners.where(F.col("distancia_km").isNull()).select("id_viagem", "_dist_exact"),
         "distances that do not fit decimal(10,1)",

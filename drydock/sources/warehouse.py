@@ -15,6 +15,7 @@ committed for it since it was last replaced, so:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
@@ -62,6 +63,17 @@ class Warehouse:
         return open_warehouse(self.spark, self.root, upto_label=label)
 
     # -- writing ---------------------------------------------------------
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialise intermediate rows under the warehouse folder and read them back.
+
+        The rows are computed once and then read from shared storage by every
+        later step, retry or lost-executor recomputation; the Parquet copy
+        also gives the planner real sizes (small mappings get broadcast).
+        """
+        path = f"{self.root}/_staging/c{self.seq + 1:06d}-{name}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def commit(
         self,
         appends: dict[str, DataFrame] | None = None,
