@@ -110,6 +110,22 @@ class Warehouse:
         )
         return replace(self, tables=tables, seq=seq, labels=self.labels + ((label,) if label else ()))
 
+    def clone_to(self, root: str, label: str = "clone") -> Warehouse:
+        """A new warehouse at ``root`` that starts from this snapshot.
+
+        Data folders are immutable, so the clone lists the same folders in its
+        own manifest instead of copying rows; its later commits go under
+        ``root`` and leave this snapshot untouched.
+        """
+        root = root.rstrip("/")
+        entries = [(1, t, "append", p, label) for t, paths in self.tables.items() for p in paths]
+        if not entries:
+            entries = [(1, "", "noop", "", label)]
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            f"{root}/_manifest/c{1:06d}"
+        )
+        return replace(self, root=root, seq=1, labels=(label,))
+
     def extras(self, name: str, label: str | None = None) -> DataFrame | None:
         """Side tables of commits up to this snapshot, optionally one label's."""
         rows = _manifest_rows(self.spark, self.root)
@@ -129,7 +145,7 @@ def empty_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 def _manifest_rows(spark: SparkSession, root: str) -> list:
     try:
-        df = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/_manifest/*")
+        df = spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").json(f"{root}/_manifest")
         return sorted(df.collect(), key=lambda r: r.seq)
     except AnalysisException:
         return []
