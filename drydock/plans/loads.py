@@ -116,7 +116,7 @@ def _report(spark: SparkSession, carga: str, lidas: DataFrame, aplicadas: DataFr
     )
 
 
-def _check_before_write(wh: Warehouse, facts: DataFrame, members: dict[str, DataFrame]) -> None:
+def check_before_write(wh: Warehouse, facts: DataFrame, members: dict[str, DataFrame]) -> None:
     """Stop before writing if new rows break a key, NULL, reference or type rule.
 
     Existing rows were checked when they were written, so only new rows are
@@ -144,11 +144,15 @@ def _check_before_write(wh: Warehouse, facts: DataFrame, members: dict[str, Data
     raise_if_any(union_all([dup, nulls, fks, domains]), "load stopped before writing")
 
 
-def _fact_rows(rows: DataFrame) -> DataFrame:
-    """Fact columns in declared order, measures still unrounded."""
+def _fact_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact columns in declared order, measures still unrounded.
+
+    ``keep`` names extra columns carried after them (a file position); the
+    store drops them on write.
+    """
     fields = WAREHOUSE_SCHEMAS[FACT].fields
     return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                         for f in fields])
+                         for f in fields], *keep)
 
 
 # -- operational load -----------------------------------------------------
@@ -160,7 +164,7 @@ def load_operational(wh: Warehouse, src: SourceTables, fanout: bool = False, lab
 
 def _commit(wh: Warehouse, plan: LoadPlan, label: str) -> LoadResult:
     """Check, then write members (one commit) and facts with the report (another)."""
-    _check_before_write(wh, plan.facts, plan.members)
+    check_before_write(wh, plan.facts, plan.members)
     wh = wh.commit(appends=plan.members, label=label)
     wh = wh.commit(appends={FACT: plan.facts}, label=label, extra={"cargas": plan.report})
     return LoadResult(wh, plan.report)
@@ -341,6 +345,7 @@ def plan_voyage_file(
     rows = _with_date_keys(rows, dates)
     facts = _fact_rows(
         rows.select(
+            "linha",
             "idviagem", "d_barco_idbarco", "d_condutor_idcondutor", "d_localizacao_idlocalizacao",
             "d_tempo_partida", "d_tempo_chegada",
             convert_currency("taxa", rate).alias("receita_taxas_eur"),
@@ -348,7 +353,8 @@ def plan_voyage_file(
             F.col("peso").alias("peso_total_contentores_kg"),
             F.col("capacidadeteu").alias("teu_total"),
             duration_days_as_hours("datapartida", "datachegada").alias("duracao_viagem_horas"),
-        )
+        ),
+        keep=("linha",),
     )
     vessels = vessel_map.where("_new")
     skippers = skipper_map.where("_new")

@@ -14,10 +14,11 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drydock.plans.batched_loads import load_voyage_file_in_batches
 from drydock.plans.loads import enrich, load_operational, load_reports, load_voyage_file
 from drydock.session import checkpoint_dir, ensure_checkpoint_dir, fresh_folder
 from drydock.sources.tables import read_sources, read_table
-from drydock.sources.warehouse import Warehouse, empty_warehouse
+from drydock.sources.warehouse import Warehouse, empty_warehouse, open_warehouse
 
 # Keys minted by the file load come from this range under the key-floor run,
 # far above any source id.
@@ -159,3 +160,37 @@ def locations_after_loads(spark: SparkSession, folder: str) -> DataFrame:
 def dates_after_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension after the operational load and the voyage file."""
     return standard_run(spark, folder)["csv"].read("d_tempo")
+
+
+# Stop points of the resumed run: commits each run makes before it stops.
+# The first run commits a batch and the next batch's members, then stops
+# between that batch's members and facts; the second stops after two more
+# commits; the last run, with no stop, finishes the file.
+RESUME_STOPS = (3, 2)
+
+
+def resumed_run(spark: SparkSession, folder: str, batch_lines: int = 100,
+                stops: tuple[int, ...] = RESUME_STOPS) -> dict[str, Warehouse]:
+    """The operational load, then the voyage file in committed batches,
+    stopped after ``stops`` commits and restarted each time from the
+    reopened warehouse until every line is loaded."""
+    operational = standard_run(spark, folder)["operational"]
+
+    def build(wh: Warehouse) -> dict[str, Warehouse]:
+        root = operational.clone_to(wh.root).root
+        for budget in (*stops, None):
+            restarted = open_warehouse(spark, root)
+            result = load_voyage_file_in_batches(
+                restarted, read_table(spark, folder, "viagens_csv"), batch_lines=batch_lines, max_commits=budget
+            )
+            if result.done:
+                return {"csv": result.warehouse}
+        raise AssertionError("a run without a stop always finishes")
+
+    return _memo(spark, f"resumed-{batch_lines}-{stops}", folder, build)
+
+
+def etl_voyage_file_resumed(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact table after the voyage file was loaded in batches of 100 lines,
+    stopped and restarted, after the operational load."""
+    return resumed_run(spark, folder)["csv"].fact

@@ -103,11 +103,36 @@ class Warehouse:
             path = f"{self.root}/_{name}/c{seq:06d}"
             df.coalesce(1).write.mode("errorifexists").parquet(path)
             entries.append((seq, name, "extra", path, label))
+        return self._record(seq, tables, entries, label)
+
+    def commit_written(
+        self,
+        appends: dict[str, tuple[str, ...]],
+        label: str = "",
+        extra: dict[str, DataFrame] | None = None,
+    ) -> Warehouse:
+        """Commit folders of rows that are already written, as appends.
+
+        The rows were written earlier (in one job for many commits); this
+        commit only records their folders in the manifest, so its cost does
+        not depend on how many rows they hold.
+        """
+        seq = self.seq + 1
+        tables = dict(self.tables)
+        entries: list[tuple] = []
+        for table, paths in appends.items():
+            tables[table] = tables.get(table, ()) + tuple(paths)
+            entries.extend((seq, table, "append", p, label) for p in paths)
+        for name, df in (extra or {}).items():
+            path = f"{self.root}/_{name}/c{seq:06d}"
+            df.coalesce(1).write.mode("errorifexists").parquet(path)
+            entries.append((seq, name, "extra", path, label))
+        return self._record(seq, tables, entries, label)
+
+    def _record(self, seq: int, tables: dict[str, tuple[str, ...]], entries: list[tuple], label: str) -> Warehouse:
         if not entries:
             entries.append((seq, "", "noop", "", label))
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_manifest/c{seq:06d}"
-        )
+        _write_manifest(self.spark, self.root, seq, entries)
         return replace(self, tables=tables, seq=seq, labels=self.labels + ((label,) if label else ()))
 
     def clone_to(self, root: str, label: str = "clone") -> Warehouse:
@@ -121,9 +146,7 @@ class Warehouse:
         entries = [(1, t, "append", p, label) for t, paths in self.tables.items() for p in paths]
         if not entries:
             entries = [(1, "", "noop", "", label)]
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{root}/_manifest/c{1:06d}"
-        )
+        _write_manifest(self.spark, root, 1, entries)
         return replace(self, root=root, seq=1, labels=(label,))
 
     def extras(self, name: str, label: str | None = None) -> DataFrame | None:
@@ -138,6 +161,18 @@ class Warehouse:
         return self.spark.read.parquet(*paths)
 
 
+def _write_manifest(spark: SparkSession, root: str, seq: int, entries: list[tuple]) -> None:
+    """Write one commit's manifest entries as one file.
+
+    The entries travel as a single array row and are exploded in the same
+    task, so the commit is one small task whatever its number of entries.
+    """
+    packed = spark.createDataFrame([(entries,)], T.StructType([T.StructField("e", T.ArrayType(MANIFEST_SCHEMA))]))
+    packed.select(F.explode("e").alias("e")).select("e.*").write.mode("errorifexists").json(
+        f"{root}/_manifest/c{seq:06d}"
+    )
+
+
 def empty_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """A new warehouse: the five tables exist with their schemas and no rows."""
     return Warehouse(spark, root.rstrip("/"), {t: () for t in WAREHOUSE_TABLES})

@@ -51,3 +51,42 @@ def test_warehouse_is_consistent(spark):
     assert pk.count() == 0
     assert jobs.check_not_null(spark, folder).where("nulos > 0").count() == 0
     assert jobs.check_foreign_keys(spark, folder).count() == 0
+
+
+def test_resumed_load_matches_reference_sql(spark):
+    folder = sf_dir("sf0.001")
+    assert_same_rows(runs.etl_voyage_file_resumed(spark, folder), folder, W.ETL_CSV_AFTER_OPERATIONAL)
+
+
+@pytest.mark.parametrize("batch_lines,stops", [(15, (1, 4)), (10_000, (1,))])
+def test_resumed_load_equals_uninterrupted_load(spark, batch_lines, stops):
+    folder = sf_dir("sf0.001")
+    whole = runs.standard_run(spark, folder)["csv"]
+    resumed = runs.resumed_run(spark, folder, batch_lines, stops)["csv"]
+    for table in ("f_viagem", "d_barco", "d_condutor", "d_localizacao", "d_tempo"):
+        a, b = whole.read(table), resumed.read(table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_batches_commit_members_before_facts(spark, scratch):
+    from drydock.plans.batched_loads import load_voyage_file_in_batches
+    from drydock.sources.tables import read_table
+    from drydock.sources.warehouse import open_warehouse
+
+    folder = sf_dir("sf0.001")
+    start = runs.standard_run(spark, folder)["operational"].clone_to(scratch)
+    lines = read_table(spark, folder, "viagens_csv")
+    # One commit: the first batch's new members, and none of its facts.
+    first = load_voyage_file_in_batches(start, lines, batch_lines=25, max_commits=1)
+    assert not first.done and first.commits == 1
+    reopened = open_warehouse(spark, scratch)
+    assert reopened.fact.count() == start.fact.count()
+    assert reopened.read("d_tempo").count() > start.read("d_tempo").count()
+    # The next run applies every line left; facts arrive 25 loaded lines per commit.
+    rest = load_voyage_file_in_batches(reopened, lines, batch_lines=25)
+    assert rest.done
+    added = rest.warehouse.fact.count() - start.fact.count()
+    fact_commits = [p for p in rest.warehouse.tables["f_viagem"] if p not in start.tables["f_viagem"]]
+    assert len(fact_commits) == -(-added // 25)
+    again = load_voyage_file_in_batches(open_warehouse(spark, scratch), lines, batch_lines=25)
+    assert again.done and again.commits == 0
