@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drydock.plans import forecast, quality, reports, source_reports, voyage_files
+from drydock.plans import forecast, quality, reports, sea_state, source_reports, voyage_files
 from drydock.plans.runs import standard_run
 from drydock.sources.tables import read_sources, read_table
 from drydock.sources.warehouse import empty_warehouse
@@ -281,3 +281,13 @@ def growth_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def growth_forecast_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line five-year forecast of yearly facts."""
     return forecast.growth_forecast_trend(_enriched(spark, folder))
+
+
+def predict_sea_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted sea state of facts the conditions file never reached."""
+    return sea_state.predict_sea_state(_enriched(spark, folder))
+
+
+def sea_state_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the sea-state predictor on held-out enriched facts."""
+    return sea_state.sea_state_holdout_accuracy(_enriched(spark, folder))

@@ -90,3 +90,13 @@ def test_batches_commit_members_before_facts(spark, scratch):
     assert len(fact_commits) == -(-added // 25)
     again = load_voyage_file_in_batches(open_warehouse(spark, scratch), lines, batch_lines=25)
     assert again.done and again.commits == 0
+
+
+def test_sea_state_prediction_covers_every_unenriched_fact(spark):
+    folder = sf_dir("sf0.001")
+    predicted = jobs.predict_sea_state(spark, folder)
+    unenriched = runs.etl_enrich(spark, folder).where("distancia_km IS NULL").select("idviagem")
+    ids = predicted.select("idviagem")
+    assert ids.count() == unenriched.count()
+    assert ids.exceptAll(unenriched).count() == 0
+    assert predicted.where("estado_mar_previsto IS NULL OR estado_mar_previsto NOT BETWEEN 1 AND 5").count() == 0
