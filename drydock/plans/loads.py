@@ -162,9 +162,21 @@ def load_operational(wh: Warehouse, src: SourceTables, fanout: bool = False, lab
     return _commit(wh, plan_operational(wh, src, fanout), label)
 
 
+def staged_and_checked(wh: Warehouse, plan: LoadPlan) -> LoadPlan:
+    """The plan's facts and members computed once into staging, then checked.
+
+    The checks and the writes that follow read the staged rows, so the
+    joins that produce them run once.
+    """
+    facts = wh.stage(plan.facts, "facts")
+    members = {t: wh.stage(m, t) for t, m in plan.members.items()}
+    check_before_write(wh, facts, members)
+    return LoadPlan(facts, members, plan.report)
+
+
 def _commit(wh: Warehouse, plan: LoadPlan, label: str) -> LoadResult:
     """Check, then write members (one commit) and facts with the report (another)."""
-    check_before_write(wh, plan.facts, plan.members)
+    plan = staged_and_checked(wh, plan)
     wh = wh.commit(appends=plan.members, label=label)
     wh = wh.commit(appends={FACT: plan.facts}, label=label, extra={"cargas": plan.report})
     return LoadResult(wh, plan.report)
