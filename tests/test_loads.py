@@ -1,10 +1,12 @@
 """The three loads and reports over them, against the reference SQL."""
 
+import os
+
 import pytest
 
 from drydock.plans import jobs, runs
 from drydock.plans.sql import warehouse_sql as W
-from tests.conftest import sf_dir
+from tests.conftest import data_root, sf_dir
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -100,3 +102,23 @@ def test_sea_state_prediction_covers_every_unenriched_fact(spark):
     assert ids.count() == unenriched.count()
     assert ids.exceptAll(unenriched).count() == 0
     assert predicted.where("estado_mar_previsto IS NULL OR estado_mar_previsto NOT BETWEEN 1 AND 5").count() == 0
+
+
+@pytest.mark.parametrize("load", ["operational", "file"])
+def test_load_with_bad_rows_writes_nothing(spark, scratch, load):
+    from drydock.operators.integrity import IntegrityError
+    from drydock.plans.loads import load_operational, load_voyage_file
+    from drydock.sources.tables import read_sources, read_table
+    from drydock.sources.warehouse import empty_warehouse, open_warehouse
+
+    # The odd tables hold voyages without dates and file lines with empty fields.
+    folder = os.path.join(data_root(), "odd")
+    wh = empty_warehouse(spark, scratch)
+    with pytest.raises(IntegrityError):
+        if load == "operational":
+            load_operational(wh, read_sources(spark, folder))
+        else:
+            load_voyage_file(wh, read_table(spark, folder, "viagens_csv"))
+    reopened = open_warehouse(spark, scratch)
+    assert reopened.seq == 0
+    assert all(not paths for paths in reopened.tables.values())
