@@ -53,15 +53,25 @@ def not_null_report(fact: DataFrame, columns: tuple[str, ...] = tuple(FOREIGN_KE
 
 
 def foreign_key_report(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """One row per fact column and non-NULL value missing from its dimension."""
-    frames = []
-    for column, (dim_name, dim_key) in FOREIGN_KEYS.items():
-        values = fact.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("bigint").alias("valor")).agg(
-            F.count(F.lit(1)).alias("factos")
-        )
-        keys = dimensions[dim_name].select(F.col(dim_key).cast("bigint").alias("valor"))
-        frames.append(values.join(keys, "valor", "left_anti").select(F.lit(column).alias("coluna"), "valor", "factos"))
-    return union_all(frames)
+    """One row per fact column and non-NULL value missing from its dimension.
+
+    Each fact's references are exploded into (column, value) pairs and
+    counted once, aggregating on the map side, so a member referred to by a
+    large share of facts costs one row per task; one anti join against every
+    dimension's keys, tagged with the referring column, finds the missing
+    ones.
+    """
+    refs = F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).cast("bigint").alias("valor"))
+                     for c in FOREIGN_KEYS])
+    values = (
+        fact.select(F.explode(refs).alias("_r")).select("_r.*").where(F.col("valor").isNotNull())
+        .groupBy("coluna", "valor").agg(F.count(F.lit(1)).alias("factos"))
+    )
+    keys = union_all([
+        dimensions[dim_name].select(F.lit(column).alias("coluna"), F.col(dim_key).cast("bigint").alias("valor"))
+        for column, (dim_name, dim_key) in FOREIGN_KEYS.items()
+    ])
+    return values.join(keys, ["coluna", "valor"], "left_anti").select("coluna", "valor", "factos")
 
 
 def domain_report(tables: dict[str, DataFrame]) -> DataFrame:
