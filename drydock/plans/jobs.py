@@ -291,3 +291,8 @@ def predict_sea_state(spark: SparkSession, folder: str) -> DataFrame:
 def sea_state_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of the sea-state predictor on held-out enriched facts."""
     return sea_state.sea_state_holdout_accuracy(_enriched(spark, folder))
+
+
+def sea_state_by_origin_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed sea states of enriched voyages per origin and departure quarter."""
+    return sea_state.sea_state_by_origin_quarter(_enriched(spark, folder))

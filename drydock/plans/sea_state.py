@@ -45,7 +45,9 @@ def sea_state_features(wh: Warehouse) -> DataFrame:
     f = wh.fact
     d = F.broadcast(wh.read(D_DATE).select(F.col("idtempo").alias("_t"), "mes", "trimestre"))
     v = wh.read(D_VESSEL).select(F.col("idbarco").alias("_b"), "tipo")
-    loc = wh.read(D_LOCATION).select(F.col("idlocalizacao").alias("_l"), F.col("pais").alias("pais_origem"))
+    loc = wh.read(D_LOCATION).select(
+        F.col("idlocalizacao").alias("_l"), F.col("cidade").alias("cidade_origem"), F.col("pais").alias("pais_origem")
+    )
     j = (
         f.join(d, f.d_tempo_partida == d._t, "left")
         .join(v, f.d_barco_idbarco == v._b, "left")
@@ -54,6 +56,7 @@ def sea_state_features(wh: Warehouse) -> DataFrame:
     return j.select(
         "idviagem",
         F.col("d_localizacao_idlocalizacao").alias("origem"),
+        "cidade_origem",
         "pais_origem",
         "mes",
         "trimestre",
@@ -66,7 +69,7 @@ def sea_state_features(wh: Warehouse) -> DataFrame:
 def predict_sea_state(wh: Warehouse, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Predicted sea state of every fact never enriched.
 
-    Columns: idviagem, origem, pais_origem, mes, trimestre, tipo,
+    Columns: idviagem, origem, cidade_origem, pais_origem, mes, trimestre, tipo,
     estado_mar_previsto, nivel (the grouping that decided), votos, suporte
     and confianca (votos / suporte).
     """
@@ -90,3 +93,27 @@ def sea_state_holdout_accuracy(wh: Warehouse, holdout: float = 0.2, seed: int =
     train, test = known.randomSplit([1.0 - holdout, holdout], seed)
     model = fit_mode_model(train, "estado_mar", LEVELS, min_support)
     return accuracy_by_level(predict_mode(model, test), "estado_mar")
+
+
+def sea_state_by_origin_quarter(wh: Warehouse) -> DataFrame:
+    """Observed sea states of enriched voyages per origin and departure quarter.
+
+    Columns: origem, cidade_origem, pais_origem, trimestre, viagens,
+    estado_1 ... estado_5, sem_estado (enriched with an unknown label),
+    moda (the most frequent known state, ties to the smaller code; NULL when
+    none is known) and parcela_moda (its share of the known states).  One
+    aggregation: the mode is read from the five counts of each group.
+    """
+    enriched = sea_state_features(wh).where("enriquecida")
+    counts = [F.count_if(F.col("estado_mar") == F.lit(k)).alias(f"estado_{k}") for k in range(1, 6)]
+    grouped = enriched.groupBy("origem", "cidade_origem", "pais_origem", "trimestre").agg(
+        F.count(F.lit(1)).alias("viagens"), *counts, F.count_if(F.col("estado_mar").isNull()).alias("sem_estado")
+    )
+    best = F.greatest(*[F.struct(F.col(f"estado_{k}").alias("n"), F.lit(-k).alias("neg")) for k in range(1, 6)])
+    known = F.col("viagens") - F.col("sem_estado")
+    return grouped.withColumn("_best", best).select(
+        "origem", "cidade_origem", "pais_origem", "trimestre", "viagens",
+        *[f"estado_{k}" for k in range(1, 6)], "sem_estado",
+        F.when(F.col("_best.n") > 0, -F.col("_best.neg")).cast("int").alias("moda"),
+        F.when(known > 0, F.col("_best.n") / known).alias("parcela_moda"),
+    )

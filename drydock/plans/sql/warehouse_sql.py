@@ -312,3 +312,28 @@ SELECT 'enrich', (SELECT count(*) FROM condicoes_csv),
        (SELECT count(*) FROM cond_win WHERE _id IN (SELECT idviagem FROM csv_all_facts)),
        (SELECT count(*) FROM condicoes_csv) - (SELECT count(*) FROM cond_win WHERE _id IN (SELECT idviagem FROM csv_all_facts)),
        0, 0, 0, 0"""
+
+SEA_STATE_BY_ORIGIN_QUARTER = STANDARD_RUN_CTES + """
+, sq AS (
+  SELECT f.d_localizacao_idlocalizacao AS origem, l.cidade AS cidade_origem, l.pais AS pais_origem,
+         CAST(quarter(d.datacompleta) AS INT) AS trimestre, f.estado_mar
+  FROM enriched f
+  LEFT JOIN csv_dates d ON d.idtempo = f.d_tempo_partida
+  LEFT JOIN csv_locations l ON l.idlocalizacao = f.d_localizacao_idlocalizacao
+  WHERE f.distancia_km IS NOT NULL)
+, g AS (
+  SELECT origem, cidade_origem, pais_origem, trimestre, count(*) AS viagens,
+         count(*) FILTER (WHERE estado_mar = 1) AS estado_1, count(*) FILTER (WHERE estado_mar = 2) AS estado_2,
+         count(*) FILTER (WHERE estado_mar = 3) AS estado_3, count(*) FILTER (WHERE estado_mar = 4) AS estado_4,
+         count(*) FILTER (WHERE estado_mar = 5) AS estado_5, count(*) FILTER (WHERE estado_mar IS NULL) AS sem_estado
+  FROM sq GROUP BY ALL)
+, per_state AS (
+  SELECT origem, trimestre, estado_mar, count(*) AS n FROM sq WHERE estado_mar IS NOT NULL GROUP BY ALL)
+, best AS (
+  SELECT origem, trimestre, estado_mar AS moda, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY origem, trimestre ORDER BY n DESC, estado_mar) AS r FROM per_state)
+  WHERE r = 1)
+SELECT g.origem, g.cidade_origem, g.pais_origem, g.trimestre, g.viagens, g.estado_1, g.estado_2, g.estado_3,
+       g.estado_4, g.estado_5, g.sem_estado, CAST(b.moda AS INT) AS moda,
+       b.n / (g.viagens - g.sem_estado) AS parcela_moda
+FROM g LEFT JOIN best b ON b.origem IS NOT DISTINCT FROM g.origem AND b.trimestre IS NOT DISTINCT FROM g.trimestre"""

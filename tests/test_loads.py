@@ -27,6 +27,7 @@ CASES = {
     "SEA_STATE_PIVOT_BY_MONTH": jobs.sea_state_pivot_by_month,
     "GROWTH_FORECAST": jobs.growth_forecast,
     "CHECK_FOREIGN_KEYS": jobs.check_foreign_keys,
+    "SEA_STATE_BY_ORIGIN_QUARTER": jobs.sea_state_by_origin_quarter,
 }
 
 
