@@ -159,24 +159,27 @@ def _fact_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def load_operational(wh: Warehouse, src: SourceTables, fanout: bool = False, label: str = "operational") -> LoadResult:
     """Append newly extracted voyages as facts, with their members."""
-    return _commit(wh, plan_operational(wh, src, fanout), label)
+    return _commit(wh, plan_operational(wh, src, fanout), label, stage_facts=False)
 
 
-def staged_and_checked(wh: Warehouse, plan: LoadPlan) -> LoadPlan:
-    """The plan's facts and members computed once into staging, then checked.
+def staged_and_checked(wh: Warehouse, plan: LoadPlan, stage_facts: bool = True) -> LoadPlan:
+    """Check the plan's rows, with its facts first computed once into staging.
 
-    The checks and the writes that follow read the staged rows, so the
-    joins that produce them run once.
+    The checks and the write that follow then read the staged facts, so the
+    joins that produce them run once.  Staging pays off when facts come
+    from joins of fact-sized rows (the voyage file's rows meet three member
+    mappings); the operational load's facts are a scan plus a broadcast
+    date lookup, cheaper to compute twice than to write twice.  Members are
+    small and either staged already or cheap to derive.
     """
-    facts = wh.stage(plan.facts, "facts")
-    members = {t: wh.stage(m, t) for t, m in plan.members.items()}
-    check_before_write(wh, facts, members)
-    return LoadPlan(facts, members, plan.report)
+    facts = wh.stage(plan.facts, "facts") if stage_facts else plan.facts
+    check_before_write(wh, facts, plan.members)
+    return LoadPlan(facts, plan.members, plan.report)
 
 
-def _commit(wh: Warehouse, plan: LoadPlan, label: str) -> LoadResult:
+def _commit(wh: Warehouse, plan: LoadPlan, label: str, stage_facts: bool) -> LoadResult:
     """Check, then write members (one commit) and facts with the report (another)."""
-    plan = staged_and_checked(wh, plan)
+    plan = staged_and_checked(wh, plan, stage_facts)
     wh = wh.commit(appends=plan.members, label=label)
     wh = wh.commit(appends={FACT: plan.facts}, label=label, extra={"cargas": plan.report})
     return LoadResult(wh, plan.report)
@@ -283,7 +286,7 @@ def load_voyage_file(
     rate: Decimal = EUR_RATE,
 ) -> LoadResult:
     """Append the file's first line per voyage id, matching members by natural key."""
-    return _commit(wh, plan_voyage_file(wh, raw_lines, key_floor, rate), label)
+    return _commit(wh, plan_voyage_file(wh, raw_lines, key_floor, rate), label, stage_facts=True)
 
 
 def plan_voyage_file(
