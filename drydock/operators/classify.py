@@ -47,6 +47,8 @@ def fit_mode_model(train: DataFrame, label: str, levels: list[tuple[str, ...]],
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
+    if len({frozenset(level) for level in levels}) != len(levels):
+        raise ValueError("levels must group on different sets of features")
     features = sorted({c for level in levels for c in level})
     rows = train.where(F.col(label).isNotNull()).select(*features, F.col(label).cast("bigint").alias("_y"))
     sets = [[F.col(c) for c in level] + [F.col("_y")] for level in levels]

@@ -75,3 +75,8 @@ def test_held_out_accuracy_beats_the_overall_mode(spark):
     baseline = {r.nivel: r for r in accuracy_by_level(predict_mode(overall, test), "estado").collect()}
     assert scores["total"].exatidao > 0.75
     assert scores["total"].exatidao > baseline["total"].exatidao + 0.3
+
+
+def test_repeated_levels_are_refused(spark):
+    with pytest.raises(ValueError):
+        fit_mode_model(spark.createDataFrame([], SCHEMA), "estado", [("origem", "mes"), ("mes", "origem")], 1)
