@@ -111,11 +111,16 @@ def domain_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def raise_if_any(report: DataFrame, what: str, sample: int = 10) -> None:
-    """Stop with a sample of the violations if the report has rows."""
-    rows = report.limit(sample).collect()
-    if rows:
-        shown = "; ".join(str(r.asDict()) for r in rows)
-        raise IntegrityError(f"{what}: {shown}")
+    """Stop with a sample of the violations if the report has rows.
+
+    The usual outcome is no violation, so the report is counted in one pass
+    (a limit would scan partitions in growing rounds, a job each); samples
+    are fetched only when there is something to show.
+    """
+    found = report.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    if found:
+        shown = "; ".join(str(r.asDict()) for r in report.limit(sample).collect())
+        raise IntegrityError(f"{what} ({found} in all): {shown}")
 
 
 def raise_if_counts(report: DataFrame, what: str, count_columns: list[str]) -> None:
