@@ -164,13 +164,16 @@ class Warehouse:
 def _write_manifest(spark: SparkSession, root: str, seq: int, entries: list[tuple]) -> None:
     """Write one commit's manifest entries as one file.
 
-    The entries travel as a single array row and are exploded in the same
-    task, so the commit is one small task whatever its number of entries.
+    The entries are literals of a one-row plan, exploded in the same task,
+    so the commit is one small task whatever its number of entries and no
+    rows travel from Python.
     """
-    packed = spark.createDataFrame([(entries,)], T.StructType([T.StructField("e", T.ArrayType(MANIFEST_SCHEMA))]))
-    packed.select(F.explode("e").alias("e")).select("e.*").write.mode("errorifexists").json(
-        f"{root}/_manifest/c{seq:06d}"
-    )
+    rows = [
+        F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(entry, MANIFEST_SCHEMA.fields)])
+        for entry in entries
+    ]
+    packed = spark.range(1).select(F.explode(F.array(*rows)).alias("e")).select("e.*")
+    packed.write.mode("errorifexists").json(f"{root}/_manifest/c{seq:06d}")
 
 
 def empty_warehouse(spark: SparkSession, root: str) -> Warehouse:
