@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drydock.llm.sharding import shard_by_size
-from drydock.llm.tables import read
-from drydock.llm.warc import assemble, describe_captures, plan_captures, read_archives, write_archives
+from drydock.llm.tables import held_out, read
+from drydock.llm.toxicity import find_passages, fit_toxicity
+from drydock.llm.warc import assemble, measure_payloads, plan_captures, read_archives, resolve_revisits, write_archives
 from drydock.session import fresh_folder
 
 
@@ -24,4 +25,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to WARC archives in the shared folder, and what reading them back gives."""
     archives = fresh_folder(spark, "warc")
     write_archives(plan_captures(read(spark, folder, "pages")), archives)
-    return describe_captures(assemble(read_archives(spark, archives))).withColumnRenamed("capture", "page_id")
+    records = measure_payloads(read_archives(spark, archives))
+    return resolve_revisits(assemble(records)).withColumnRenamed("capture", "page_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside the held-out third."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held = held_out(F.col("doc_id"), 3, 1)
+    labels = read(spark, folder, "labels").select("doc_id", "toxic").filter(~held)
+    model = fit_toxicity(docs.join(labels, "doc_id"), "doc_id", "text", "toxic")
+    return find_passages(docs, model).select(
+        "doc_id", held.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "passages",
+    )

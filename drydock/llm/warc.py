@@ -21,7 +21,6 @@ RECORD_SCHEMA = (
     "record_id string, type string, concurrent_to string, refers_to string, target_uri string, "
     "payload_digest string, content_type string, block binary"
 )
-ARCHIVE_BYTES = 32 << 20
 CRLF = "\r\n"
 
 
@@ -71,8 +70,11 @@ def plan_captures(pages: DataFrame, key: str = "page_id", url: str = "url", payl
     return joined.withColumn("stored", F.when(F.col("stored") != F.col("capture"), F.col("stored")))
 
 
-def write_archives(captures: DataFrame, folder: str) -> None:
-    """Write the records of ``plan_captures`` as gzipped WARC files of bounded size to a new folder."""
+def write_archives(captures: DataFrame, folder: str, archive_records: int = 6_000) -> None:
+    """Write the records of ``plan_captures`` as gzipped WARC files to a new folder.
+
+    ``archive_records`` bounds the records of a file, three for each capture.
+    """
     response, seen = _record_id("response", F.col("capture")), F.col("stored").isNotNull()
     date = ("WARC-Date", F.lit("1970-01-01T00:00:00Z"))
     target, host = ("WARC-Target-URI", F.col("url")), F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))
@@ -93,11 +95,9 @@ def write_archives(captures: DataFrame, folder: str) -> None:
                 F.concat(F.lit("capture: "), F.col("capture").cast("string"), F.lit(CRLF)), date, target,
                 ("WARC-Concurrent-To", response), ("Content-Type", F.lit("application/warc-fields"))),
     )
-    stored = captures.agg(F.sum(F.octet_length("payload") + 2000)).first()[0] or 0
-    files = max(1, -(-stored // ARCHIVE_BYTES))
-    dealt = captures.repartition(int(files), F.xxhash64("capture"))
     # Two line breaks end every record, so they are the line separator of the text writer.
-    dealt.select(F.explode(records)).write.option("lineSep", CRLF * 2).option("compression", "gzip").text(folder)
+    (captures.select(F.explode(records)).write.option("lineSep", CRLF * 2).option("compression", "gzip")
+     .option("maxRecordsPerFile", archive_records).text(folder))
 
 
 def _parse(content: bytes) -> Iterator[tuple]:
@@ -151,21 +151,19 @@ def read_archives(spark: SparkSession, folder: str, batch_bytes: int = 4 << 20)
 def assemble(records: DataFrame) -> DataFrame:
     """One nested row per capture: its response, request and metadata records.
 
-    The structs ``request`` and ``metadata`` are null where an archive has none;
-    of several, the one with the smallest id counts.
+    Each struct holds all columns of ``records``; leave out the blocks to
+    join without moving payloads.  ``request`` and ``metadata`` are null where
+    an archive has none; of several, the one with the smallest id counts.
     """
-    fields = ["record_id", "target_uri", "content_type", "block"]
 
-    def first(kinds: tuple[str, ...], *columns: str) -> Column:
+    def first(*kinds: str) -> Column:
         wanted = F.col("type").isin(*kinds)
-        return F.min_by(F.when(wanted, F.struct(*columns, *fields)), F.when(wanted, F.col("record_id")))
+        return F.min_by(F.when(wanted, F.struct(*records.columns)), F.when(wanted, F.col("record_id")))
 
     # A response is concurrent to itself, so one grouping joins all three kinds.
     transaction = F.coalesce("concurrent_to", "record_id").alias("response_id")
     return records.groupBy(transaction).agg(
-        first(("response", "revisit"), "type", "refers_to", "payload_digest").alias("response"),
-        first(("request",)).alias("request"),
-        first(("metadata",)).alias("metadata"),
+        first("response", "revisit").alias("response"), first("request").alias("request"), first("metadata").alias("metadata")
     ).filter("response is not null")
 
 
@@ -175,24 +173,35 @@ def http_body(block: Column) -> Column:
     return F.when(split > 0, F.substring(block, split + 4, F.octet_length(block)))
 
 
-def describe_captures(captures: DataFrame) -> DataFrame:
-    """Capture number, full payload's size and digest, and what a revisit refers to, from archived records alone.
+def measure_payloads(records: DataFrame) -> DataFrame:
+    """Records without their blocks, but with the size and digest recomputed from each stored payload."""
+    body = http_body(F.col("block"))
+    number = F.regexp_extract(F.col("block").cast("string"), r"capture: (-?\d+)", 1).cast("long")
+    stored = F.col("type") == "response"
+    return records.withColumns({
+        "capture": F.when(F.col("type") == "metadata", number),
+        "payload_bytes": F.when(stored, F.octet_length(body).cast("long")),
+        "payload_digest": F.when(stored, base32_sha1(body)),
+    }).drop("block")
+
+
+def resolve_revisits(captures: DataFrame) -> DataFrame:
+    """Each capture's number, the size and digest of its full payload, and the capture that a revisit refers to.
 
-    Digests are recomputed from stored payloads; revisits take size and digest
-    from the response that they refer to.
+    Takes assembled records of ``measure_payloads``.  A revisit has the size
+    and digest of the response that it refers to.
     """
-    kind, block = F.col("response.type"), F.col("response.block")
-    number = F.regexp_extract(F.col("metadata.block").cast("string"), r"capture: (-?\d+)", 1).cast("long")
     own = settle(captures.select(
-        "response_id", number.alias("capture"), kind.alias("type"), F.col("response.refers_to").alias("refers_to"),
-        F.octet_length(http_body(block)).cast("long").alias("bytes"), base32_sha1(http_body(block)).alias("digest"),
+        "response_id", F.col("metadata.capture").alias("capture"), F.col("response.type").alias("type"),
+        F.col("response.refers_to").alias("refers_to"), "response.payload_bytes", "response.payload_digest",
     ))
     stored = own.filter("type = 'response'").select(
-        F.col("response_id").alias("refers_to"), F.col("capture").alias("of"), F.col("bytes").alias("of_bytes"), F.col("digest").alias("of_digest")
+        F.col("response_id").alias("refers_to"), F.col("capture").alias("of"),
+        F.struct("payload_bytes", "payload_digest").alias("full"),
     )
-    seen = F.col("type") == "revisit"
     return own.join(stored, "refers_to", "left").select(
-        "capture", F.when(seen, F.col("of_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
-        F.when(seen, F.col("of_digest")).otherwise(F.col("digest")).alias("payload_digest"),
+        "capture",
+        F.coalesce("payload_bytes", "full.payload_bytes").alias("payload_bytes"),
+        F.coalesce("payload_digest", "full.payload_digest").alias("payload_digest"),
         F.col("type").alias("record_type"), F.col("of").alias("refers_to"),
     )
