@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drydock.llm.language_id import fit_languages, identify
+from drydock.llm.packing import pack
 from drydock.llm.sharding import shard_by_size
 from drydock.llm.tables import held_out, read
 from drydock.llm.toxicity import find_passages, fit_toxicity
@@ -39,3 +43,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "passages",
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from labels outside the held-out fifth."""
+    docs = read(spark, folder, "documents")
+    held = held_out(F.col("doc_id"), 5, 0)
+    model = fit_languages(docs.filter(~held))
+    return identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held.alias("held_out"), F.col("language").alias("lang_pred"),
+        F.col("confidence").alias("score"), "cross_entropy", "rejected",
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, mixed like the corpus."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(read(spark, folder, "documents"), tokenizer, end_id=2)
