@@ -143,7 +143,7 @@ class _Words(dict):
         self.rows, self.new = np.concatenate([self.rows, fresh]), []
 
 
-def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", max_rows: int = 20_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", max_rows: int = 4_000) -> LanguageModel:
     """Learn the languages named in ``lang`` from at most about ``max_rows`` labelled texts.
 
     The texts are chosen by a hash of ``key``.  Three quarters of them teach

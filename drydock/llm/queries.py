@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drydock.llm.decontaminate import find_passages as passages_of_benchmark
 from drydock.llm.language_id import fit_languages, identify
 from drydock.llm.packing import pack
+from drydock.llm.pseudonyms import pseudonymize
 from drydock.llm.sharding import shard_by_size
 from drydock.llm.tables import held_out, read
+from drydock.llm.top_k import top_k_products
 from drydock.llm.toxicity import find_passages, fit_toxicity
 from drydock.llm.warc import assemble, measure_payloads, plan_captures, read_archives, resolve_revisits, write_archives
 from drydock.session import fresh_folder
@@ -38,7 +41,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held = held_out(F.col("doc_id"), 3, 1)
     labels = read(spark, folder, "labels").select("doc_id", "toxic").filter(~held)
-    model = fit_toxicity(docs.join(labels, "doc_id"), "doc_id", "text", "toxic")
+    model = fit_toxicity(docs, labels)
     return find_passages(docs, model).select(
         "doc_id", held.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "passages",
@@ -60,3 +63,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, mixed like the corpus."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(read(spark, folder, "documents"), tokenizer, end_id=2)
+
+
+def nearest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    return top_k_products(read(spark, folder, "embeddings"), lambda vec_id: vec_id % 100 == 0)
+
+
+def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its edits."""
+    return passages_of_benchmark(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with pseudonyms in place of personal data."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymize(docs, key=os.environ.get("PSEUDONYM_KEY", "change this key"))

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drydock.llm.tables import settle
+
 WORDS = r"[^\W_]+"
 START = 4  # letters by which rare words lean on their likes
 CACHED_WORDS = 1_000_000
@@ -116,12 +118,18 @@ def word_odds(labelled: DataFrame, text: str, toxic: str, prior_words: float = 6
     """
     found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
     word = F.explode(F.array_distinct(found)).alias("word")
-    counts = labelled.dropDuplicates([text, toxic]).select(toxic, word).groupBy("word").agg(F.sum(toxic).alias("bad"), F.count("*").alias("n")).toPandas()
-    if counts.empty or not 0 < counts.bad.sum() < counts.n.sum():
+    counts = settle(
+        labelled.dropDuplicates([text, toxic]).select(toxic, word)
+        .groupBy("word").agg(F.sum(toxic).alias("bad"), F.count("*").alias("n"))
+    )
+    by_start = counts.groupBy(F.substring("word", 1, START).alias("start")).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    by_start = by_start.toPandas().set_index("start")
+    if by_start.empty or not 0 < by_start.bad.sum() < by_start.n.sum():
         return ToxicityModel({}, {}, 0.5, drift)
-    share = counts.bad.sum() / counts.n.sum()
+    share = by_start.bad.sum() / by_start.n.sum()
+    # Words seen once or twice score almost like their beginnings and stay with Spark.
+    counts = counts.filter("n > 2").toPandas()
     start = counts.word.str[:START]
-    by_start = counts.groupby(start)[["bad", "n"]].sum()
     lean = (by_start.bad + prior_words * share) / (by_start.n + prior_words)
     expected = start.map(lean)
     rate = (counts.bad + prior_words * expected) / (counts.n + prior_words)
@@ -131,17 +139,20 @@ def word_odds(labelled: DataFrame, text: str, toxic: str, prior_words: float = 6
     return ToxicityModel(dict(zip(counts.word[own], scores[own])), odds(lean).to_dict(), 0.5, drift)
 
 
-def fit_toxicity(labelled: DataFrame, key: str, text: str, toxic: str, max_rows: int = 30_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", max_rows: int = 30_000
+) -> ToxicityModel:
     """Learn words from about half of the labelled rows and the law of clean text from the other half.
 
     At most about ``max_rows`` rows, chosen by a hash of their key, are used,
     which bounds what reaches the driver.  Without rows of both classes
     every text scores the same.
     """
-    usable = labelled.filter(F.col(toxic).isin(0, 1) & F.col(text).isNotNull())
+    usable = labels.filter(F.col(toxic).isin(0, 1)).select(key, toxic)
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("toxicity")), F.lit(1 << 30)) / float(1 << 30)
     keep = min(1.0, max_rows / max(1, usable.count()))
-    usable = usable.select(toxic, text, draw.alias("draw")).filter(F.col("draw") < keep)
+    chosen = usable.withColumn("draw", draw).filter(F.col("draw") < keep)
+    usable = docs.filter(F.col(text).isNotNull()).select(key, text).join(F.broadcast(chosen), key)
     model = word_odds(usable.filter(F.col("draw") < keep * 2 / 3), text, toxic)
     aside = usable.filter(F.col("draw") >= keep * 2 / 3)
     bests = find_passages(aside, model, text).select(toxic, "best", "words").toPandas()
