@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from drydock.llm.decontaminate import find_passages as passages_of_benchmark
 from drydock.llm.language_id import fit_languages, identify
+from drydock.llm.line_dedup import drop_repeated_lines
+from drydock.llm.near_dedup import near_duplicates
 from drydock.llm.packing import pack
 from drydock.llm.pseudonyms import pseudonymize
 from drydock.llm.sharding import shard_by_size
@@ -79,3 +81,13 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with pseudonyms in place of personal data."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return pseudonymize(docs, key=os.environ.get("PSEUDONYM_KEY", "change this key"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, less the later copies of line runs of 50 words or more."""
+    return drop_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the class of its near-duplicates."""
+    return near_duplicates(read(spark, folder, "documents"))
