@@ -218,7 +218,7 @@ def _verified(pairs: DataFrame, least: float) -> DataFrame:
             good = pa.array([similarity(x, y) >= least for x, y in zip(zip(a, b), zip(c, d))], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(good), batch.column(1).filter(good)], names=["node", "anchor"])
 
-    return pairs.select("node", "anchor", "a.shingles", "a.weights", "b.shingles", "b.weights").mapInArrow(rows, "node long, anchor long")
+    return pairs.select("node", "anchor", "shingles", "weights", "anchor_shingles", "anchor_weights").mapInArrow(rows, "node long, anchor long")
 
 
 def connect(edges: DataFrame) -> DataFrame:
@@ -263,10 +263,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         pairs = members.join(anchors, "bucket").filter("root != anchor_root").select("node", "anchor").distinct()
         signs = wanted.select("node", "signature")
         other = signs.select(F.col("node").alias("anchor"), F.col("signature").alias("anchor_signature"))
-        # Signatures of similar texts hardly ever agree on so little; of several anchors the likeliest is tried.
+        # Signatures of similar texts hardly ever agree on so little.
         likely = _agreement(pairs.join(signs, "node").join(other, "anchor")).filter(F.col("agree") >= least - 0.25)
-        likely = likely.groupBy("node").agg(F.max_by("anchor", "agree").alias("anchor"))
-        tried = likely.join(sets.alias("a"), "node").join(sets.withColumnRenamed("node", "anchor").alias("b"), "anchor")
+        if turn == 0:  # most texts find their class with the likeliest anchor; the others try every one
+            likely = likely.groupBy("node").agg(F.max_by("anchor", "agree").alias("anchor"))
+        tried = likely.join(sets, "node").join(sets.toDF("anchor", "anchor_shingles", "anchor_weights"), "anchor")
         links = settle(_verified(tried, least))
         if links.isEmpty():
             continue

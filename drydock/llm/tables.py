@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drydock.session import ensure_checkpoint_dir
+from drydock.session import fresh_folder
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,13 +13,15 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
+    """Compute ``df`` once and keep it as a table in the shared checkpoint folder.
 
-    Later passes read the files instead of repeating the scan, also after
-    an executor is lost.
+    Later passes read the files instead of repeating the work, also after an
+    executor is lost.  Unlike a checkpoint, a table carries nothing of the
+    plan that made it, so loops don't slow down.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = fresh_folder(df.sparkSession, "llm")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def held_out(key: Column, folds: int, fold: int) -> Column:
