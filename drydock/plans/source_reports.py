@@ -180,12 +180,12 @@ def approx_distinct_skippers_per_origin(src: SourceTables, rsd: float = 0.01) ->
     )
 
 
-def approx_distinct_containers(src: SourceTables, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_containers(src: SourceTables, bits: int = 12) -> DataFrame:
     """Rows and approximate distinct containers per voyage.
 
-    A HyperLogLog++ sketch per voyage merges partially on every map task,
-    so the busiest voyage costs a fixed-size sketch, not a set of ids.
+    The sketch of a voyage grows with its containers up to 2**bits registers,
+    so the many small voyages cost little and the busiest one a fixed size.
     """
     return src.contentores.groupBy("viagem_idviagem").agg(
-        F.approx_count_distinct("idcontentor", rsd).alias("contentores_aprox"), F.count(F.lit(1)).alias("linhas")
+        F.hll_sketch_estimate(F.hll_sketch_agg("idcontentor", bits)).alias("contentores_aprox"), F.count(F.lit(1)).alias("linhas")
     )

@@ -90,17 +90,17 @@ class Warehouse:
         tables = dict(self.tables)
         entries: list[tuple] = []
         for table, df in (appends or {}).items():
-            path = f"{self.root}/{table}/c{seq:06d}"
+            path = f"{self.root}/{table}/{_attempt(seq)}"
             conform(df, WAREHOUSE_SCHEMAS[table]).write.mode("errorifexists").parquet(path)
             tables[table] = tables.get(table, ()) + (path,)
             entries.append((seq, table, "append", path, label))
         for table, df in (replacements or {}).items():
-            path = f"{self.root}/{table}/c{seq:06d}"
+            path = f"{self.root}/{table}/{_attempt(seq)}"
             conform(df, WAREHOUSE_SCHEMAS[table]).write.mode("errorifexists").parquet(path)
             tables[table] = (path,)
             entries.append((seq, table, "replace", path, label))
         for name, df in (extra or {}).items():
-            path = f"{self.root}/_{name}/c{seq:06d}"
+            path = f"{self.root}/_{name}/{_attempt(seq)}"
             df.coalesce(1).write.mode("errorifexists").parquet(path)
             entries.append((seq, name, "extra", path, label))
         return self._record(seq, tables, entries, label)
@@ -124,7 +124,7 @@ class Warehouse:
             tables[table] = tables.get(table, ()) + tuple(paths)
             entries.extend((seq, table, "append", p, label) for p in paths)
         for name, df in (extra or {}).items():
-            path = f"{self.root}/_{name}/c{seq:06d}"
+            path = f"{self.root}/_{name}/{_attempt(seq)}"
             df.coalesce(1).write.mode("errorifexists").parquet(path)
             entries.append((seq, name, "extra", path, label))
         return self._record(seq, tables, entries, label)
@@ -161,6 +161,11 @@ class Warehouse:
         return self.spark.read.parquet(*paths)
 
 
+def _attempt(seq: int) -> str:
+    """A folder name of its own for each try at a commit: one that stopped before its manifest entry doesn't count."""
+    return f"c{seq:06d}-{uuid.uuid4().hex[:12]}"
+
+
 def _write_manifest(spark: SparkSession, root: str, seq: int, entries: list[tuple]) -> None:
     """Write one commit's manifest entries as one file.
 
@@ -173,7 +178,7 @@ def _write_manifest(spark: SparkSession, root: str, seq: int, entries: list[tupl
         for entry in entries
     ]
     packed = spark.range(1).select(F.explode(F.array(*rows)).alias("e")).select("e.*")
-    packed.write.mode("errorifexists").json(f"{root}/_manifest/c{seq:06d}")
+    packed.write.mode("append").json(f"{root}/_manifest/c{seq:06d}")
 
 
 def empty_warehouse(spark: SparkSession, root: str) -> Warehouse:

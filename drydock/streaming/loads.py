@@ -11,17 +11,10 @@ files are named or written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from drydock.operators.facts import update_matched
-from drydock.operators.integrity import raise_if_any
-from drydock.operators.ordering import keep_last
-from drydock.plans.loads import load_voyage_file
-from drydock.plans.voyage_files import condition_failures, condition_lines, winning_conditions
-from drydock.schema import FACT, FILE_SCHEMAS
-from drydock.sources.warehouse import Warehouse, open_warehouse
 
-UPDATES = "atualizacoes"
+from drydock.plans.loads import enrich, load_voyage_file
+from drydock.schema import FILE_SCHEMAS
+from drydock.sources.warehouse import Warehouse, open_warehouse
 
 
 def _file_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int) -> DataFrame:
@@ -61,30 +54,14 @@ def stream_conditions(
 ) -> Warehouse:
     """Merge conditions lines arriving in ``source_dir`` into the fact table.
 
-    Each batch keeps its last line per voyage id, drops ids that are not
-    facts and appends the rest, tagged with the batch number, to an update
-    log (a commit of the warehouse).  :func:`apply_condition_updates`
-    applies the log as one keyed merge, so a batch costs its own size
-    rather than a rewrite of the fact table.
+    Each batch is one enrichment: its last line per voyage id overwrites the
+    fact, and a batch with a malformed line stops the stream before it writes
+    anything, while earlier batches stay merged.  A batch replayed after a
+    stop writes the same values again.
     """
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        wh = open_warehouse(spark, root)
-        if f"condicoes-lote-{epoch}" in wh.labels:
-            return
-        lines = condition_lines(batch)
-        raise_if_any(condition_failures(lines, include_labels=False), "malformed conditions lines")
-        winners = winning_conditions(lines)
-        facts = wh.fact.select(F.col("idviagem").alias("id_viagem"))
-        updates = winners.join(facts, "id_viagem", "left_semi").select(
-            F.lit(epoch).cast("bigint").alias("lote"),
-            F.col("id_viagem").alias("idviagem"),
-            "linha",
-            "estado_mar",
-            "distancia_km",
-        )
-        raise_if_any(updates.where(F.col("distancia_km").isNull()).select("idviagem"), "distances that do not fit")
-        wh.commit(label=f"condicoes-lote-{epoch}", extra={UPDATES: updates})
+        enrich(open_warehouse(spark, root), batch, label=f"condicoes-lote-{epoch}")
 
     query = (
         _file_stream(spark, source_dir, "condicoes_csv", files_per_batch)
@@ -94,14 +71,4 @@ def stream_conditions(
         .start()
     )
     query.awaitTermination()
-    return apply_condition_updates(open_warehouse(spark, root))
-
-
-def apply_condition_updates(wh: Warehouse) -> Warehouse:
-    """Apply the update log to the fact table: the latest batch, then line, wins."""
-    log = wh.extras(UPDATES)
-    if log is None:
-        return wh
-    latest = keep_last(log.withColumn("_ord", F.struct("lote", "linha")), ["idviagem"], "_ord")
-    updated = update_matched(wh.fact, latest, "idviagem", ["estado_mar", "distancia_km"])
-    return wh.commit(replacements={FACT: updated}, label="condicoes-aplicadas")
+    return open_warehouse(spark, root)

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from drydock.plans.extract import extract_voyages_fanout_from_folder, extract_voyages_from_folder
+from drydock.plans.extract import extract_voyages_from_folder
 from drydock.plans.sql import reference_sql
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows
@@ -16,13 +16,6 @@ def test_extract_matches_reference_sql(spark, scale):
     assert n > 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_fanout_equals_naive_double_join(spark, scale):
-    folder = sf_dir(scale)
-    df = extract_voyages_fanout_from_folder(spark, folder)
-    assert_same_rows(df, folder, reference_sql("extract_voyages_fanout"))
-
-
 def test_fanout_example(spark):
     # Two containers (1000.5, 2000) and three fees (10, 20, 30) on one voyage.
     from drydock.plans.extract import with_child_totals

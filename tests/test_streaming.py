@@ -3,8 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
-from drydock.schema import SOURCE_SCHEMAS
+import pytest
+from pyspark.sql import functions as F
+
+from drydock.schema import FACT, FILE_SCHEMAS, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
+from drydock.sources import warehouse
+from drydock.sources.warehouse import empty_warehouse, open_warehouse
 from drydock.streaming.aggregates import stream_container_totals, stream_daily_departures
+from drydock.streaming.loads import stream_conditions
 
 
 def test_late_voyage_updates_a_past_day(spark, scratch):
@@ -28,3 +34,25 @@ def test_container_totals_over_batches(spark, scratch):
     out = stream_container_totals(spark, f"{scratch}/c/*", f"{scratch}/t", f"{scratch}/k")
     got = {r.viagem_idviagem: (r.linhas, r.num_contentores, float(r.peso)) for r in out.collect()}
     assert got == {7: (4, 2, 250.0), 8: (1, 1, 0.0)}
+
+
+def test_conditions_streams_merge_every_batch(spark, scratch):
+    # Two streams with checkpoints of their own, into one warehouse of one fact.
+    wh = empty_warehouse(spark, f"{scratch}/wh")
+    fact = spark.createDataFrame([(1,)], "idviagem bigint")
+    fact = fact.select("idviagem", *[F.lit(1).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[FACT].fields[1:]])
+    wh.commit(appends={FACT: fact})
+    for name, label, distance in (("a", "calmo", "100"), ("b", "agitado", "200,5")):
+        line = [tuple({"linha": 1, "id_viagem": "1", "estado_mar": label, "distancia_km": distance}[c] for c in FILE_SCHEMAS["condicoes_csv"].fieldNames())]
+        spark.createDataFrame(line, FILE_SCHEMAS["condicoes_csv"]).coalesce(1).write.parquet(f"{scratch}/{name}")
+        wh = stream_conditions(spark, f"{scratch}/{name}", f"{scratch}/wh", f"{scratch}/ck-{name}")
+        assert float(wh.fact.first().distancia_km) == float(distance.replace(",", "."))
+
+
+def test_commit_after_a_stop_before_the_manifest(spark, scratch, monkeypatch):
+    fact = spark.range(1).select(*[F.lit(1).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[FACT].fields])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "_write_manifest", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            empty_warehouse(spark, f"{scratch}/wh").commit(appends={FACT: fact})
+    assert open_warehouse(spark, f"{scratch}/wh").commit(appends={FACT: fact}).fact.count() == 1
