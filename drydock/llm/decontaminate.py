@@ -50,9 +50,10 @@ def banded_distance(item: np.ndarray, region: np.ndarray, most: int) -> tuple[in
 
     The stretch may begin anywhere in the first ``2 * most + 1`` bytes, the band's width.
     """
-    width = 2 * most + 1
-    padded = np.concatenate([region, np.zeros(max(0, len(item) + width + 1 - len(region)), np.uint8)]).astype(np.int16)
-    padded[len(region):] = -1
+    width = 3 * most + 1
+    # Room on both sides: a stretch that lacks bytes of the item drifts to the left in the band.
+    padded = np.full(most + max(len(region), len(item) + width + 1), -1, np.int16)
+    padded[most : most + len(region)] = region
     steps = np.arange(width + 1)
     row = np.zeros(width + 1, np.int64)  # row[j]: edits so far with the region read up to i + j
     for i, byte in enumerate(item.tolist()):
@@ -63,7 +64,7 @@ def banded_distance(item: np.ndarray, region: np.ndarray, most: int) -> tuple[in
         if row.min() > most:
             return most + 1, 0
     end = int(row.argmin())
-    return int(row[end]), min(len(item) + end, len(region))
+    return int(row[end]), min(len(item) + end - most, len(region))
 
 
 class PassageIndex:
