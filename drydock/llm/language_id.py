@@ -182,7 +182,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep_tex
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value, _Words(shared.value)
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)):
             rows = []
             for value in batch.column(position):
                 chunks = (value.as_py() or "").lower().split()
