@@ -21,12 +21,13 @@ CELLS = 12  # bits of a second key by which totals are taken, so that no window
 
 def line_table(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per line with a word: its document, number, id and words."""
-    lines = docs.filter(F.col(text).isNotNull()).select(
-        F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("line", "content")
-    )
-    content = F.trim(F.regexp_replace("content", r"\s+", " "))
-    return lines.select("doc", "version", "line", content.alias("content")).filter("content != ''").select(
-        "doc", "version", "line", F.xxhash64("content").alias("id"), F.size(F.split("content", " ")).alias("words")
+    # Most texts have single blanks only; the others are tidied as a whole.  Hashed before lines multiply the rows.
+    tidy = F.when(F.col(text).rlike(r"[^\S\n ]|  "), F.regexp_replace(text, r"[^\S\n]+", " ")).otherwise(F.col(text))
+    texts = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), tidy.alias("tidy"))
+    lines = texts.select("doc", "version", F.posexplode(F.split("tidy", "\n")).alias("line", "content"))
+    blanks = F.octet_length("content") - F.octet_length(F.replace("content", F.lit(" "), F.lit("")))
+    return lines.withColumn("content", F.trim("content")).filter("content != ''").select(
+        "doc", "version", "line", F.xxhash64("content").alias("id"), (blanks + 1).cast("int").alias("words")
     )
 
 
@@ -71,7 +72,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     The first copy is the one in the smallest key.  Runs may overlap; together
     they cover every maximal repeated run.
     """
-    everyone = line_table(docs, key, text)
+    everyone = settle(line_table(docs, key, text))
     everyone = everyone.withColumn("place", F.row_number().over(Window.partitionBy("doc", "version").orderBy("line")))
     levels = max(min_words, 1).bit_length() - 1
     ranked = rank_suffixes(everyone, levels)
