@@ -12,12 +12,12 @@ form classes.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,45 +28,96 @@ WORDS = 5
 BANDS, ROWS = 12, 4
 COMMON = 0.01  # share of the texts from which a shingle weighs less
 LEAST_WEIGHT = 0.8  # of a shingle that every text has; copies of one text stay similar even if it fills the corpus
-CACHED_WORDS = 1_000_000
 COUNTED_AT_ONCE = 2_000_000
+AT_ONCE = 64  # texts
+#: Random numbers that stand for byte values; the hash of a word is their sum, each times a power by its place.
+BYTES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
+POWER = 0x9E3779B97F4A7C15
+IGNORED, COUNTS, BLANK = 0, 1, 2
+KINDS = np.full(256, IGNORED, np.uint8)
+KINDS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = COUNTS
+KINDS[[*range(9, 14), *range(28, 33)]] = BLANK
 
 
-class _Hashes(dict):
-    """Hash of each piece of text without white space: its letters and digits in lower case, 0 if none."""
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``POWER`` modulo 2^64 from 0 on, and their inverses."""
+    base = np.full((2, 1 << bits), [[POWER], [pow(POWER, -1, 2**64)]], np.uint64)
+    base[:, 0] = 1
+    return tuple(np.multiply.accumulate(base, axis=1))
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """What each byte of lowered texts is; punctuation and blanks beyond ASCII lie in three short ranges."""
+    kinds = KINDS[data]
+    for lead, seconds in ((0xE2, (0x80, 0x81)), (0xE3, (0x80,))):  # U+2000 to U+207F and U+3000 to U+303F
+        at = np.flatnonzero(data[:-2] == lead)
+        at = at[np.isin(data[at + 1], seconds)]
+        last = data[at + 2]
+        blank = ((data[at + 1] == 0x80) & ((last <= 0x8A) | np.isin(last, (0xA8, 0xA9, 0xAF)))) if lead == 0xE2 else last == 0x80
+        for i in range(3):
+            kinds[at + i] = np.where(blank, BLANK, IGNORED)
+    at = np.flatnonzero(data[:-1] == 0xC2)  # U+0080 to U+00BF, of which three are letters
+    at = at[~np.isin(data[at + 1], (0xAA, 0xB5, 0xBA))]
+    for i in range(2):
+        kinds[at + i] = np.where(np.isin(data[at + 1], (0x85, 0xA0)), BLANK, IGNORED)
+    return kinds
+
+
+def shingles(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text the sorted hashes of its five-word shingles and their counts; a shorter text is one shingle.
+
+    A word is what lies between blanks, in lower case and without punctuation.
+    """
+    raw = pc.cast(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), pa.large_binary())
+    offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
+    data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    kinds = _kinds(data)
+    kept = np.flatnonzero(kinds == COUNTS)
+    gaps = (kinds == BLANK).astype(np.int32)
+    gaps[offsets[1:-1][offsets[1:-1] < len(data)]] += 1  # a text ends a word, too
+    chunk = np.cumsum(gaps)[kept]
+    begins = np.flatnonzero(np.diff(chunk, prepend=-1))
+    none = np.zeros(0, np.uint32), np.zeros(0, np.uint16)
+    if not len(begins):
+        return [none] * len(texts)
+    powers, inverses = _powers(max(20, len(kept).bit_length()))
+    words = np.add.reduceat(BYTES[data[kept]] * powers[: len(kept)], begins) * inverses[begins]
+    words ^= words >> np.uint64(32)
+
+    bounds = np.searchsorted(kept[begins], offsets)  # the words of text i: from bounds[i] to bounds[i + 1]
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    place, padded = np.arange(len(words)), np.append(words, np.zeros(WORDS, np.uint64))
+    mixed = words.copy()
+    for i in range(1, WORDS):
+        mixed = mixed * np.uint64(POWER) + np.where(place + i < ends, padded[i : i + len(words)], np.uint64(0))
+        mixed ^= mixed >> np.uint64(32)
+    whole = place + WORDS <= ends
+    whole[bounds[:-1][np.diff(bounds) > 0]] = True
+    found = ((mixed * np.uint64(0xBF58476D1CE4E5B9))[whole] >> np.uint64(32)).astype(np.uint32)
+    cuts = np.concatenate(([0], np.cumsum(whole)))[bounds]
+    return [np.unique_counts(found[a:b]) if b > a else none for a, b in zip(cuts, cuts[1:])]
 
-    def __missing__(self, chunk: str) -> int:
-        word = re.sub(r"[\W_]+", "", chunk.lower())
-        value = self[chunk] = xxhash.xxh3_64_intdigest(word) | 1 if word else 0
-        return value
 
+def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``key``, ``node`` (a hash of the shingles, null without words), ``shingles`` and ``counts`` of every text."""
 
-@cache
-def _hashes() -> _Hashes:
-    """One table for each Python worker."""
-    return _Hashes()
-
-
-def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of a text's five-word shingles and their counts; a shorter text is one shingle."""
-    known = _hashes()
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    chunks = (text or "").split()
-    words = np.fromiter(map(known.__getitem__, chunks), np.uint64, len(chunks))
-    words = words[words != 0]
-    if not len(words):
-        return words, np.zeros(0, np.int64)
-    n = max(1, len(words) - WORDS + 1)
-    words = np.append(words, np.zeros(max(0, WORDS - len(words)), np.uint64))
-    found = words[:n].copy()
-    for i in range(1, WORDS):
-        found = found * np.uint64(0x9E3779B97F4A7C15) + words[i : n + i]
-        found ^= found >> np.uint64(32)
-    return np.unique(found, return_counts=True)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), AT_ONCE):
+                part = batch.slice(at, AT_ONCE)
+                sets = [(s.tobytes(), np.minimum(n, 65535).astype(np.uint16).tobytes()) for s, n in shingles(part.column(1))]
+                nodes = [xxhash.xxh3_64_intdigest(s + n) - 2**63 if s else None for s, n in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(nodes, pa.int64()), *(pa.array([x[i] for x in sets], pa.binary()) for i in (0, 1))],
+                    names=["key", "node", "shingles", "counts"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(F.col(key).alias("key"), text).mapInArrow(rows, f"key {kind}, node long, shingles binary, counts binary")
 
 
-def common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in at least ``COMMON`` of all texts and their weights, by lossy counting.
 
     Tasks report a shingle only if it is common among the texts that they
@@ -78,48 +129,51 @@ def common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]
         held, size, texts = [], 0, 0
 
         def report() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+            found, n = np.unique(np.frombuffer(b"".join(held), np.uint32), return_counts=True)
             often = n >= max(2, COMMON / 2 * texts)
-            columns = [pa.array(np.append(found[often].view(np.int64), 0)), pa.array(np.append(n[often], 0)),
-                       pa.array(np.append(np.zeros(often.sum(), np.int64), texts))]
-            return pa.RecordBatch.from_arrays(columns, names=["shingle", "n", "texts"])
+            columns = [np.append(found[often].astype(np.int64), -1), np.append(n[often], 0), np.append(np.zeros(often.sum(), np.int64), texts)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "n", "texts"])
 
         for batch in batches:
-            for value in batch.column(0):
-                found, _ = shingles(value.as_py())
-                held.append(found)
-                size, texts = size + len(found), texts + 1
+            for value in batch.column(0).to_pylist():
+                held.append(value)
+                size, texts = size + len(value) // 4, texts + 1
                 if size > COUNTED_AT_ONCE:
                     yield report()
                     held, size, texts = [], 0, 0
         yield report()
 
-    counts = settle(docs.select(text).mapInArrow(count, "shingle long, n long, texts long").groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")))
+    counts = settle(sets.select("shingles").mapInArrow(count, "shingle long, n long, texts long").groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")))
     texts = counts.agg(F.sum("texts")).first()[0] or 1
     rows = counts.filter(F.col("n") >= max(2, COMMON * texts)).toPandas().sort_values("shingle")
-    keys = rows.shingle.to_numpy(np.int64).view(np.uint64)
     rarity = np.log(np.minimum(rows.n.to_numpy(float) / texts, 1)) / math.log(COMMON)
-    order = np.argsort(keys)
-    return keys[order], (LEAST_WEIGHT + (1 - LEAST_WEIGHT) * np.clip(rarity, 0, 1))[order]
+    return rows.shingle.to_numpy(np.uint32), LEAST_WEIGHT + (1 - LEAST_WEIGHT) * np.clip(rarity, 0, 1)
 
 
 def weigh(found: np.ndarray, counts: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """TF-IDF weights: one for a rare shingle that occurs once."""
-    weights = 1 + np.log(counts)
+    weights = np.ones(len(found), np.float32)
+    often = np.flatnonzero(counts > 1)
+    weights[often] += np.log(counts[often].astype(np.float32))
     keys, idf = common
-    if len(keys) and len(found):
-        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-        weights = np.where(keys[at] == found, weights * idf[at], weights)
+    if len(keys):
+        near = np.zeros(1 << 16, bool)
+        near[keys >> 16] = True
+        maybe = np.flatnonzero(near[found >> 16])
+        at = np.minimum(np.searchsorted(keys, found[maybe]), len(keys) - 1)
+        real = keys[at] == found[maybe]
+        weights[maybe[real]] *= idf[at[real]]
     return weights
 
 
 @cache
-def _gamma() -> tuple[np.ndarray, np.ndarray]:
-    """Quantiles of the Gamma(2, 1) law at 65,536 even steps, and their logarithms."""
+def _laws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For 16 random bits each: ln c; r and b; and r * (1 - b), with r and c from Gamma(2, 1) and b uniform."""
     x = np.linspace(0, 30, 400_001)
-    p = (np.arange(1 << 16) + 0.5) / (1 << 16)
-    values = np.interp(p, 1 - (1 + x) * np.exp(-x), x)
-    return values.astype(np.float32), np.log(values).astype(np.float32)
+    law = 1 - (1 + x) * np.exp(-x)
+    quantile = lambda steps: np.interp((np.arange(steps) + 0.5) / steps, law, x)
+    r, b = np.repeat(quantile(1 << 10), 1 << 6), np.tile((np.arange(1 << 6) + 0.5) / (1 << 6), 1 << 10)
+    return tuple(a.astype(np.float32) for a in (np.log(quantile(1 << 16)), r, b, r * (1 - b)))
 
 
 def signatures(found: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -129,73 +183,51 @@ def signatures(found: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np
     key is ln c - r * (t - b + 1), with r and c from Gamma(2, 1) and b
     uniform.  The text's smallest key names shingle and t at once.
     """
-    gamma, log_gamma = _gamma()
+    log_c, r, b, usual = _laws()
     out = np.empty((len(starts), BANDS * ROWS), np.float32)
     odd = np.flatnonzero(weights != 1)
-    log_weight = np.log(weights[odd]).astype(np.float32)
-    for k in range(out.shape[1]):
-        mixed = (found + np.uint64((k + 1) * 0x632BE59BD9B4E019 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+    log_weight = np.log(weights[odd])
+    wide = (found.astype(np.uint64) + np.uint64(1)) * np.uint64(POWER)
+    for k in range(0, out.shape[1], 2):  # 64 random bits serve two samples
+        mixed = (wide ^ np.uint64((k + 1) * 0x632BE59BD9B4E019 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
         mixed ^= mixed >> np.uint64(29)
         mixed *= np.uint64(0x94D049BB133111EB)
         mixed ^= mixed >> np.uint64(32)
         quarters = mixed.view(np.uint16)
-        r, log_c = gamma[quarters[0::4]], log_gamma[quarters[1::4]]
-        b = mixed.view(np.uint32)[1::2].astype(np.float32) * np.float32(2**-32)
-        keys = log_c - r * (1 - b)
-        if len(odd):
-            keys[odd] -= r[odd] * np.floor(log_weight / r[odd] + b[odd])
-        out[:, k] = np.minimum.reduceat(keys, starts)
+        for half in (0, 1):
+            drawn = quarters[2 * half :: 4]
+            keys = log_c[quarters[2 * half + 1 :: 4]] - usual[drawn]
+            if len(odd):
+                own = r[drawn[odd]]
+                keys[odd] -= own * np.floor(log_weight / own + b[drawn[odd]])
+            out[:, k + half] = np.minimum.reduceat(keys, starts)
     return out
 
 
-def sign(docs: DataFrame, key: str, text: str, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``key``, ``node`` (a hash of the shingles, null without words), band keys and signature of every text."""
+def sign(sets: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``key``, ``node``, band keys and signature of every text with a word."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                part = batch.slice(at, 64)
-                sets = [shingles(v.as_py()) for v in part.column(1)]
-                full = [i for i, (s, _) in enumerate(sets) if len(s)]
-                nodes, bands, signs = ([None] * len(sets) for _ in range(3))
-                if full:
-                    sizes = [len(sets[i][0]) for i in full]
-                    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-                    found, counts = (np.concatenate([sets[i][j] for i in full]) for j in (0, 1))
-                    drawn = signatures(found, weigh(found, counts, common), starts)
-                    for i, row in zip(full, drawn):
-                        nodes[i] = xxhash.xxh3_64_intdigest(sets[i][0].tobytes() + sets[i][1].tobytes()) - 2**63
-                        bands[i] = [xxhash.xxh3_64_intdigest(row[b * ROWS : (b + 1) * ROWS].tobytes(), b) - 2**63 for b in range(BANDS)]
-                        signs[i] = row.tobytes()
+            for at in range(0, len(batch), AT_ONCE):
+                part = batch.slice(at, AT_ONCE)
+                found, counts = part.column(2).to_pylist(), part.column(3).to_pylist()
+                starts = np.cumsum([0, *(len(f) // 4 for f in found[:-1])])
+                found, counts = np.frombuffer(b"".join(found), np.uint32), np.frombuffer(b"".join(counts), np.uint16)
+                drawn = signatures(found, weigh(found, counts, common), starts)
+                bands = [[xxhash.xxh3_64_intdigest(row[b * ROWS : (b + 1) * ROWS].tobytes(), b) - 2**63 for b in range(BANDS)] for row in drawn]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signs, pa.binary())],
+                    [part.column(0), part.column(1), pa.array(bands, pa.list_(pa.int64())), pa.array([row.tobytes() for row in drawn], pa.binary())],
                     names=["key", "node", "bands", "signature"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), text).mapInArrow(rows, f"key {kind}, node long, bands array<long>, signature binary")
-
+    kind = sets.schema["key"].dataType.simpleString()
+    return sets.filter("node is not null").mapInArrow(rows, f"key {kind}, node long, bands array<long>, signature binary")
 
-def _sets(docs: DataFrame, key: str, text: str, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``node`` and its shingles (32 bits each) and weights (16 bits each) for the given texts."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                out = []
-                for value in batch.column(0).slice(at, 500):
-                    found, counts = shingles(value.as_py())
-                    short = (found >> np.uint64(32)).astype(np.uint32)
-                    out.append((xxhash.xxh3_64_intdigest(found.tobytes() + counts.tobytes()) - 2**63, short.tobytes(),
-                                weigh(found, counts, common).astype(np.float16).tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))], names=["node", "shingles", "weights"])
-
-    return docs.select(text).mapInArrow(rows, "node long, shingles binary, weights binary")
-
-
-def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
-    """The Jaccard similarity of two shingle sets, weighted or plain, whichever is higher."""
-    (sa, wa), (sb, wb) = ((np.frombuffer(s, np.uint32), np.frombuffer(w, np.float16).astype(np.float32)) for s, w in (a, b))
-    _, at, to = np.intersect1d(sa, sb, return_indices=True)
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """The Jaccard similarity of two sets of shingles with weights, weighted or plain, whichever is higher."""
+    (sa, wa), (sb, wb) = a, b
+    _, at, to = np.intersect1d(sa, sb, assume_unique=True, return_indices=True)
     shared = np.minimum(wa[at], wb[to]).sum()
     return max(float(shared / (wa.sum() + wb.sum() - shared)), len(at) / (len(sa) + len(sb) - len(at)))
 
@@ -211,14 +243,18 @@ def _agreement(pairs: DataFrame) -> DataFrame:
     return pairs.select("node", "anchor", "signature", "anchor_signature").mapInArrow(rows, "node long, anchor long, agree double")
 
 
-def _verified(pairs: DataFrame, least: float) -> DataFrame:
+def _verified(pairs: DataFrame, least: float, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    def weighted(shingles: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+        found = np.frombuffer(shingles, np.uint32)
+        return found, weigh(found, np.frombuffer(counts, np.uint16), common)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, c, d = (batch.column(i).to_pylist() for i in range(2, 6))
-            good = pa.array([similarity(x, y) >= least for x, y in zip(zip(a, b), zip(c, d))], pa.bool_())
+            good = pa.array([similarity(weighted(*x), weighted(*y)) >= least for x, y in zip(zip(a, b), zip(c, d))], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(good), batch.column(1).filter(good)], names=["node", "anchor"])
 
-    return pairs.select("node", "anchor", "shingles", "weights", "anchor_shingles", "anchor_weights").mapInArrow(rows, "node long, anchor long")
+    return pairs.select("node", "anchor", "shingles", "counts", "anchor_shingles", "anchor_counts").mapInArrow(rows, "node long, anchor long")
 
 
 def connect(edges: DataFrame) -> DataFrame:
@@ -244,16 +280,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     texts and texts without a word are classes of their own.  Other columns
     of ``docs`` are ignored.
     """
-    common = common_shingles(docs, text)
-    signed = settle(sign(docs, key, text, common))
-    nodes = signed.filter("node is not null").groupBy("node").agg(F.min(F.struct("key", "bands", "signature")).alias("row")).select("node", "row.*")
+    everyone = settle(shingle_sets(docs, key, text))
+    common = common_shingles(everyone)
+    nodes = settle(sign(everyone, common)).groupBy("node").agg(F.min(F.struct("key", "bands", "signature")).alias("row")).select("node", "row.*")
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     buckets = settle(buckets.join(shared, "bucket"))
     wanted = nodes.join(buckets.select("node").distinct(), "node").select("node", "key", "signature")
     wanted = settle(wanted)
-    texts = docs.join(wanted.select(F.col("key").alias(key)).distinct(), key, "left_semi")
-    sets = settle(_sets(texts, key, text, common).dropDuplicates(["node"]))
+    # Of texts with equal shingles only the one with the smallest key is compared.
+    first = wanted.select(F.col("node").alias("of"), F.col("key").alias("least"))
+    sets = everyone.join(first, (F.col("node") == F.col("of")) & F.col("key").eqNullSafe(F.col("least")), "left_semi")
+    sets = settle(sets.select("node", "shingles", "counts").dropDuplicates(["node"]))
 
     labels = wanted.select("node", F.col("node").alias("root"))
     for turn in range(rounds):
@@ -267,8 +305,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         likely = _agreement(pairs.join(signs, "node").join(other, "anchor")).filter(F.col("agree") >= least - 0.25)
         if turn == 0:  # most texts find their class with the likeliest anchor; the others try every one
             likely = likely.groupBy("node").agg(F.max_by("anchor", "agree").alias("anchor"))
-        tried = likely.join(sets, "node").join(sets.toDF("anchor", "anchor_shingles", "anchor_weights"), "anchor")
-        links = settle(_verified(tried, least))
+        tried = likely.join(sets, "node").join(sets.toDF("anchor", "anchor_shingles", "anchor_counts"), "anchor")
+        links = settle(_verified(tried, least, common))
         if links.isEmpty():
             continue
         edges = links.join(labels, "node").select("anchor", F.col("root").alias("a")).join(
@@ -276,6 +314,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         joined = connect(edges).select(F.col("node").alias("root"), F.col("root").alias("merged"))
         labels = settle(labels.join(joined, "root", "left").select("node", F.coalesce("merged", "root").alias("root")))
 
-    classed = signed.select("key", "node").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classed = everyone.select("key", "node").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = classed.filter("root is not null").groupBy("root").agg(F.min("key").alias("class_id"))
     return classed.join(first, "root", "left").select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"))
