@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 ORDER = 4
 DISCOUNT = 0.75
 ALPHABET = 1 << 12  # share of the uniform law that an unseen character gets
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -182,7 +182,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep_tex
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value, _Words(shared.value)
-        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)):
+        for batch in (whole.slice(at, 250) for whole in batches for at in range(0, len(whole), 250)):
             rows = []
             for value in batch.column(position):
                 chunks = (value.as_py() or "").lower().split()
