@@ -82,17 +82,30 @@ class LanguageModel:
         return np.where(found[:, None], rows[n][at], default)
 
 
-def train(words: pd.DataFrame) -> LanguageModel:
-    """Fit from ``words``: columns ``lang``, ``word`` and ``n``, its count."""
-    languages = sorted(words.lang.unique())
-    column = words.lang.map({g: i for i, g in enumerate(languages)}).to_numpy()
-    codes, starts = _chars(words.word.tolist())
-    grams = _ngrams(codes, starts, ORDER)
-    lengths = np.diff(np.append(starts, len(codes)))
-    lang, count = np.repeat(column, lengths), np.repeat(words.n.to_numpy(np.float64), lengths)
+def letters_in_context(words: DataFrame) -> DataFrame:
+    """``lang``, ``tail`` and ``n``: each character of the words (``lang``, ``word``, ``n``) with up to ``ORDER - 1`` before it.
+
+    There are far fewer of them than words, and they tell all n-grams.
+    """
+    framed = words.select("lang", F.concat(F.lit(" "), "word", F.lit(" ")).alias("framed"), "n")
+    ends = framed.select("lang", "framed", "n", F.explode(F.sequence(F.lit(1), F.length("framed"))).alias("end"))
+    begin = F.greatest(F.lit(1), F.col("end") - ORDER + 1)
+    tail = F.substring("framed", begin, F.col("end") - begin + 1)
+    return ends.groupBy("lang", tail.alias("tail")).agg(F.sum("n").alias("n"))
+
+
+def train(tails: pd.DataFrame) -> LanguageModel:
+    """Fit from the result of ``letters_in_context``."""
+    languages = sorted(tails.lang.unique())
+    lang = tails.lang.map({g: i for i, g in enumerate(languages)}).to_numpy()
+    count = tails.n.to_numpy(np.float64)
+    codes = np.frombuffer("".join(tails["tail"]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    after = np.cumsum(tails["tail"].str.len().to_numpy())
+    everywhere = _ngrams(codes, np.concatenate(([0], after[:-1])), ORDER)
+    grams = [g[after - 1] for g in everywhere]
     size = len(languages)
     keys, shares, weights = [np.ones(1, np.uint64)], [np.ones((1, size))], []
-    contexts = [np.concatenate(([np.uint64(0)], g[:-1])) for g in grams]
+    contexts = [g[after - 2] for g in everywhere]  # read only where there is a character before
     contexts[0] = grams[0]
     for n in range(1, ORDER + 1):
         real = grams[n] != 0
@@ -155,11 +168,12 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     keep = min(1.0, max_rows / max(1, usable.count()))
     usable = usable.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw")).filter(F.col("draw") < keep)
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    counts = (usable.filter(F.col("draw") < keep * 0.75).select("lang", F.explode(found).alias("word"))
-              .groupBy("lang", "word").agg(F.count("*").alias("n")).toPandas())
-    if counts.empty:
+    words = (usable.filter(F.col("draw") < keep * 0.75).select("lang", F.explode(found).alias("word"))
+             .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    tails = letters_in_context(words).toPandas()
+    if tails.empty:
         raise ValueError("no labelled text has a letter to learn from")
-    model = train(counts)
+    model = train(tails)
     aside = identify(usable.filter(F.col("draw") >= keep * 0.75), model).toPandas()
     usual = aside[aside.language == aside.lang].groupby("lang").cross_entropy
     limits = usual.quantile(0.999).reindex(model.languages) * 1.25
