@@ -42,7 +42,7 @@ def _ngrams(codes: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarra
     found = [np.ones(len(codes), np.uint64)]
     for n in range(1, order + 1):
         shifted = np.empty_like(found[-1])
-        shifted[0], shifted[1:] = 0, found[-1][:-1]
+        shifted[0], shifted[1:] = n == 1, found[-1][:-1]
         mixed = (shifted * np.uint64(0x9E3779B97F4A7C15)) ^ ((codes + np.uint64(n << 32)) * np.uint64(0xC2B2AE3D27D4EB4F))
         mixed ^= mixed >> np.uint64(29)
         found.append(np.where((place >= n - 1) & ((shifted != 0) | (n == 1)), mixed | np.uint64(1), np.uint64(0)))
