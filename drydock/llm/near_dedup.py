@@ -5,8 +5,9 @@ weighted sampling draws signatures that agree as often as the weighted
 Jaccard similarity of two texts.  Texts that agree on a whole band of their
 signatures meet in a bucket.  There each is compared with one anchor, not
 with all others, and real similarity decides; anchors change from round to
-round, and only texts of different classes are still compared.  Linked texts
-form classes.
+round, and only texts of different classes are still compared.  What then
+still shares a bucket without sharing a class is compared in full, block by
+block.  Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ COMMON = 0.01  # share of the texts from which a shingle weighs less
 LEAST_WEIGHT = 0.8  # of a shingle that every text has; copies of one text stay similar even if it fills the corpus
 COUNTED_AT_ONCE = 2_000_000
 AT_ONCE = 64  # texts
+BLOCK_BYTES = 1 << 20  # of shingles, which a task compares with as many others at once
+COLUMNS = 4096  # of a block's matrix
 #: Random numbers that stand for byte values; the hash of a word is their sum, each times a power by its place.
 BYTES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
 POWER = 0x9E3779B97F4A7C15
@@ -257,6 +260,122 @@ def _verified(pairs: DataFrame, least: float, common: tuple[np.ndarray, np.ndarr
     return pairs.select("node", "anchor", "shingles", "counts", "anchor_shingles", "anchor_counts").mapInArrow(rows, "node long, anchor long")
 
 
+def similarities(left: list[tuple], right: list[tuple], common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The Jaccard similarities of each text of ``left`` with each of ``right``, weighted and plain.
+
+    A shingle that occurs n times counts as n different ones, of which the
+    k-th weighs what it adds to the first k - 1.  So sums of smaller weights
+    are matrix products.
+    """
+
+    def spread(texts: list[tuple]) -> tuple[np.ndarray, ...]:
+        found, counts = (np.concatenate([t[i] for t in texts]) for i in (0, 1))
+        owner = np.repeat(np.arange(len(texts)), [len(t[0]) for t in texts])
+        idf, at = weigh(found, np.ones(len(found), np.uint16), common), np.repeat(np.arange(len(found)), counts)
+        use = np.arange(len(at)) - np.repeat(np.cumsum(counts, dtype=np.int64) - counts, counts)
+        gain = np.where(use == 0, 1, np.log1p(1 / np.maximum(use, 1)))
+        return owner[at], found[at].astype(np.uint64) | (use.astype(np.uint64) << np.uint64(32)), (idf[at] * gain).astype(np.float32)
+
+    (a, tokens, weights), (b, others, other_weights) = spread(left), spread(right)
+    known = np.intersect1d(tokens, others)
+    first = np.searchsorted(known, np.uint64(1 << 32))  # from here on repeated uses
+    both = np.zeros((2, len(left), len(right)), np.float64)
+    slots = [np.searchsorted(known, t) for t in (tokens, others)]
+    held = [np.flatnonzero(known[np.minimum(s, len(known) - 1)] == t) if len(known) else s[:0] for s, t in zip(slots, (tokens, others))]
+    for low in range(0, len(known), COLUMNS):
+        width = min(COLUMNS, len(known) - low)
+        x, y = np.zeros((len(left), width), np.float32), np.zeros((len(right), width), np.float32)
+        heavy = np.zeros(width, np.float32)
+        for matrix, owner, slot, at in ((x, a, slots[0], held[0]), (y, b, slots[1], held[1])):
+            at = at[(slot[at] >= low) & (slot[at] < low + width)]
+            matrix[owner[at], slot[at] - low] = 1
+            if matrix is x:
+                heavy[slot[at] - low] = weights[at]
+        both[0] += (x * heavy) @ y.T
+        once = max(0, min(width, first - low))
+        both[1] += x[:, :once] @ y[:, :once].T
+    total = np.bincount(a, weights, len(left))[:, None] + np.bincount(b, other_weights, len(right))
+    size = np.array([len(t[0]) for t in left])[:, None] + np.array([len(t[0]) for t in right])
+    return both[0] / (total - both[0]), both[1] / (size - both[1])
+
+
+def spanning(good: np.ndarray) -> list[tuple[int, int]]:
+    """As few true cells (row, column) as connect all rows and columns that the true cells connect."""
+    links, rows_left, columns_left = [], good.any(axis=1), good.any(axis=0)
+    while rows_left.any():
+        rows = np.array([rows_left.argmax()])
+        rows_left[rows] = False
+        while len(rows):
+            columns = np.flatnonzero(columns_left & good[rows].any(axis=0))
+            if not len(columns):
+                break
+            columns_left[columns] = False
+            links += zip(rows[good[np.ix_(rows, columns)].argmax(axis=0)], columns)
+            fresh = np.flatnonzero(rows_left & good[:, columns].any(axis=1))
+            rows_left[fresh] = False
+            if len(fresh):
+                links += zip(fresh, columns[good[np.ix_(fresh, columns)].argmax(axis=1)])
+            rows = fresh
+    return links
+
+
+def remaining_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame, least: float, common: tuple[np.ndarray, np.ndarray], members: int) -> DataFrame:
+    """Pairs of classes (``a``, ``b``) linked by similar texts of one bucket, from buckets of at least so many ``members``.
+
+    Of two texts of different classes one is outside the bucket's largest
+    class, so only those outside are compared with all.  Both sides are cut
+    into blocks, and every pair of blocks is a piece of work of bounded size.
+    """
+    sized = sets.select("node", (F.octet_length("shingles") + F.octet_length("counts")).alias("size"))
+    placed = buckets.join(labels, "node").join(sized, "node")
+    classes = placed.groupBy("bucket", "root").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    mixed = classes.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"), F.sum("n").alias("n"), F.count("*").alias("classes"))
+    blocks = lambda size: F.ceil(size / BLOCK_BYTES).cast("int")
+    mixed = mixed.filter((F.col("classes") > 1) & (F.col("n") >= members)).select(
+        "bucket", F.col("main.root").alias("main"), blocks(F.col("size") - F.col("main.size")).alias("rows"), blocks(F.col("size")).alias("columns"))
+    placed = settle(placed.join(mixed, "bucket"))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    outside = placed.filter("root != main").select("bucket", "node", "root", F.lit(True).alias("outside"), own("rows").alias("row"), every("columns").alias("column"))
+    everyone = placed.select("bucket", "node", "root", F.lit(False).alias("outside"), own("columns").alias("column"), every("rows").alias("row"))
+    work = outside.unionByName(everyone).join(sets, "node").select("bucket", "row", "column", "outside", "root", "shingles", "counts")
+    work = work.repartition("bucket", "row", "column").sortWithinPartitions("bucket", "row", "column")
+
+    def compare(texts: list[tuple]) -> list[tuple[int, int]]:
+        sides = [[t for t in texts if t[0] == side] for side in (True, False)]
+        if not all(sides):
+            return []
+        roots = [np.array([t[1] for t in side]) for side in sides]
+        pairs = [[(np.frombuffer(t[2], np.uint32), np.frombuffer(t[3], np.uint16)) for t in side] for side in sides]
+        good = np.maximum(*similarities(*pairs, common)) >= least
+        good &= roots[0][:, None] != roots[1]
+        return [(int(roots[0][i]), int(roots[1][j])) for i, j in spanning(good)]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, texts, found = None, [], []
+        for batch in batches:
+            for *at, outside, root, shingles, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if at != cell:
+                    found += compare(texts)
+                    cell, texts = at, []
+                texts.append((outside, root, shingles, counts))
+            yield _pairs(found)
+            found = []
+        yield _pairs(compare(texts))
+
+    return work.mapInArrow(rows, "a long, b long").distinct()
+
+
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
+def merge(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """``labels`` (``node``, ``root``) with the roots that the edges connect made one."""
+    joined = connect(edges).select(F.col("node").alias("root"), F.col("root").alias("merged"))
+    return settle(labels.join(joined, "root", "left").select("node", F.coalesce("merged", "root").alias("root")))
+
+
 def connect(edges: DataFrame) -> DataFrame:
     """The smallest node that each ``node`` of the edges (``a``, ``b``) is connected with, as ``root``."""
     both = settle(edges.union(edges.select("b", "a")).distinct())
@@ -311,8 +430,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             continue
         edges = links.join(labels, "node").select("anchor", F.col("root").alias("a")).join(
             labels.select(F.col("node").alias("anchor"), F.col("root").alias("b")), "anchor").select("a", "b").filter("a != b")
-        joined = connect(edges).select(F.col("node").alias("root"), F.col("root").alias("merged"))
-        labels = settle(labels.join(joined, "root", "left").select("node", F.coalesce("merged", "root").alias("root")))
+        labels = merge(labels, edges)
+    # Two texts alone in a bucket have met as soon as each could be compared with every anchor.
+    rest = settle(remaining_links(buckets, labels, sets, least, common, members=3 if rounds > 1 else 2))
+    if not rest.isEmpty():
+        labels = merge(labels, rest)
 
     classed = everyone.select("key", "node").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = classed.filter("root is not null").groupBy("root").agg(F.min("key").alias("class_id"))
