@@ -13,6 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+FOURS = r"\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}"
+#: How card numbers are usually written.
+GROUPED = rf"(?:{FOURS}|\d{{4}} \d{{6}} \d{{4,5}}|\d{{4}}-\d{{6}}-\d{{4,5}}|\d{{13,19}})(?![\w-])"
+#: Five groups of four or a short last group may be a card and a year or code beside it, which the check digit tells.
+#: Other groupings end where a usual one begins.
+CARD = "|".join([
+    r"\d{4}(?:[ -]\d{4}){4}(?![\w-]| \d{4}(?!\d))",
+    rf"(?:{FOURS})[ -]\d{{3}}(?![\w-]| \d)",
+    GROUPED,
+    rf"\d(?:\d|[ -](?!{GROUPED})\d){{12,18}}(?![\w-])",
+])
 #: Formats by kind, in the order in which they are tried; none matches inside a longer word or number.
 FORMATS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -20,7 +31,7 @@ FORMATS = {
     "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\w|-\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card": rf"(?<![\w.-])(?:{CARD})",
 }
 ANY = "|".join(f"(?:{p})" for p in FORMATS.values())
 FIRST_DAY, DAYS = "1900-01-01", (270, 270)  # dates up to the middle of 2099
@@ -68,16 +79,34 @@ def _fill(form: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(form, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(digits, before(i) + 1, F.lit(1))).otherwise(c)), "")
 
 
+def _replace_card(found: Column, key: str) -> Column:
+    """``found`` with another number for the valid card number in it: its usual beginning, all of it or its last four groups."""
+
+    def valid(number: Column) -> Column:
+        digits = F.regexp_replace(number, r"\D", "")
+        size = F.length(digits)
+        return F.when(size.between(13, 19), F.substring(digits, -1, 1) == _luhn(F.substring(digits, F.lit(1), size - 1))).otherwise(False)
+
+    def other(number: Column) -> Column:
+        digits = F.regexp_replace(number, r"\D", "")
+        fresh = F.concat(F.substring(digits, 1, 1), permute_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card"))
+        at = F.instr(found, number)
+        before, after = F.substring(found, F.lit(1), at - 1), F.substring(found, at + F.length(number), F.length(found))
+        return F.concat(before, _fill(number, F.concat(fresh, _luhn(fresh))), after)
+
+    usual = F.regexp_extract(found, f"^{GROUPED}", 0)
+    last = F.regexp_extract(found, rf"(?<=[ -])(?:{FOURS})$", 0)
+    numbers = F.filter(F.array(usual, found, last), valid)
+    return F.coalesce(F.get(F.transform(F.slice(numbers, 1, 1), other), F.lit(0)), found)
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """What stands in for one matched value; the value itself if it isn't valid."""
     is_kind = lambda kind: found.rlike(f"^(?:{FORMATS[kind]})$")
     digits = F.regexp_replace(found, r"\D", "")
     size = F.length(digits)
 
-    body = F.substring(digits, F.lit(2), size - 2)
-    fresh = F.concat(F.substring(digits, 1, 1), permute_digits(body, key, "card"))
-    valid = F.substring(digits, -1, 1) == _luhn(F.substring(digits, F.lit(1), size - 1))
-    card = F.when(valid, _fill(found, F.concat(fresh, _luhn(fresh)))).otherwise(found)
+    card = _replace_card(found, key)
 
     # Country and first area digit stay; numbers with and without a country code share the last nine digits.
     kept = size - 9
