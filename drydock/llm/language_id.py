@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drydock.llm.tables import settle
+
 ORDER = 4
 DISCOUNT = 0.75
 ALPHABET = 1 << 12  # share of the uniform law that an unseen character gets
@@ -156,25 +158,29 @@ class _Words(dict):
         self.rows, self.new = np.concatenate([self.rows, fresh]), []
 
 
-def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", max_rows: int = 4_000) -> LanguageModel:
-    """Learn the languages named in ``lang`` from at most about ``max_rows`` labelled texts.
+def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", rows_per_language: int = 1_000) -> LanguageModel:
+    """Learn every language named in ``lang`` from at most about ``rows_per_language`` of its labelled texts.
 
-    The texts are chosen by a hash of ``key``.  Three quarters of them teach
-    the models; the rest show how high the cross-entropy of a language's
-    own texts gets, which sets the limits of rejection.
+    The texts are chosen by a hash of ``key``, at a rate of its own for each
+    language, so rare languages are learned from all they have.  Three
+    quarters of them, and at least one, teach the models; the rest show how
+    high the cross-entropy of a language's own texts gets, which sets the
+    limits of rejection.  Texts without a letter teach nothing.
     """
-    usable = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
-    keep = min(1.0, max_rows / max(1, usable.count()))
-    usable = usable.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw")).filter(F.col("draw") < keep)
+    usable = docs.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    usable = usable.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw"))
+    rates = settle(usable.groupBy("lang").agg(F.least(F.lit(1.0), rows_per_language / F.count("*")).alias("keep"), F.min("draw").alias("first")))
+    usable = usable.join(F.broadcast(rates), "lang").filter((F.col("draw") < F.col("keep")) | (F.col("draw") == F.col("first")))
+    teaches = (F.col("draw") < F.col("keep") * 0.75) | (F.col("draw") == F.col("first"))
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    words = (usable.filter(F.col("draw") < keep * 0.75).select("lang", F.explode(found).alias("word"))
+    words = (usable.filter(teaches).select("lang", F.explode(found).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
     tails = letters_in_context(words).toPandas()
     if tails.empty:
         raise ValueError("no labelled text has a letter to learn from")
     model = train(tails)
-    aside = identify(usable.filter(F.col("draw") >= keep * 0.75), model).toPandas()
+    aside = identify(usable.filter(~teaches).select("lang", "text"), model).toPandas()
     usual = aside[aside.language == aside.lang].groupby("lang").cross_entropy
     limits = usual.quantile(0.999).reindex(model.languages) * 1.25
     model.limits = limits.fillna(np.log(ALPHABET)).to_numpy()
