@@ -32,9 +32,9 @@ def drop_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
+    """Keep the document with the smallest id of each near-duplicate class, and all without an id."""
     heads = near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(heads, "doc_id", "left_semi")
+    return docs.join(heads, "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
