@@ -73,7 +73,10 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     they cover every maximal repeated run.
     """
     everyone = settle(line_table(docs, key, text))
-    everyone = everyone.withColumn("place", F.row_number().over(Window.partitionBy("doc", "version").orderBy("line")))
+    # Rows that repeat key and text are one document, so each of its lines counts once.
+    inside = Window.partitionBy("doc", "version").orderBy("line")
+    everyone = everyone.withColumns({"place": F.dense_rank().over(inside), "previous": F.lag("line").over(inside)})
+    everyone = everyone.filter("previous is null or previous < line").drop("previous")
     levels = max(min_words, 1).bit_length() - 1
     ranked = rank_suffixes(everyone, levels)
 
