@@ -26,11 +26,6 @@ def distinct_count_and_sum(
     )
 
 
-def sum_and_count(df: DataFrame, key: str, sum_col: str, rows_as: str = "linhas") -> DataFrame:
-    """Per ``key``: sum of ``sum_col`` (NULLs ignored) and row count."""
-    return df.groupBy(key).agg(F.sum(sum_col).alias("_sum"), F.count(F.lit(1)).alias(rows_as))
-
-
 def only_new(rows: DataFrame, existing: DataFrame, row_key: str, existing_key: str | None = None) -> DataFrame:
     """Rows whose key is not yet in ``existing`` (NOT EXISTS as an anti join)."""
     existing_key = existing_key or row_key

@@ -1,15 +1,16 @@
 """Integrity checks that a Parquet warehouse does not enforce by itself.
 
 Each check is a query that returns violations, so a job runs it before a
-write and stops on any row.  The checks aggregate (partial aggregation first)
-or anti-join; none collects table rows to the driver.
+write and stops on any row.  Rules about single rows are tested in one scan
+per table; rules about keys aggregate (partial aggregation first) or
+anti-join.  None collects table rows to the driver.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,40 +75,53 @@ def foreign_key_report(fact: DataFrame, dimensions: dict[str, DataFrame]) -> Dat
     return values.join(keys, ["coluna", "valor"], "left_anti").select("coluna", "valor", "factos")
 
 
-def domain_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Values that break their declared text length or numeric precision.
+def broken_values(df: DataFrame, table: str, required: tuple[str, ...] = ()) -> Column:
+    """All values of one row of ``table`` that break a rule, as an array of (regra, coluna, valor).
 
-    ``tables`` maps a warehouse table to rows about to be written, with
-    measures *before* rounding.  Text length counts code points; a number
-    breaks its column when, rounded half-up to the column scale, it does not
-    fit the column's precision (or an int column's range).
+    Rules: 'nulo' for a missing value in a ``required`` column, 'tipo' for
+    text beyond its declared length (in code points) or a number that,
+    rounded half-up to the column scale, does not fit the column.  Use it on
+    rows about to be written, with measures *before* rounding; one scan of the
+    rows finds every violation.
     """
-    frames = []
-    for name, df in tables.items():
-        key = primary_key(name)
-        schema = WAREHOUSE_SCHEMAS[name]
-        for field in schema.fields:
-            if field.name == key or field.name not in df.columns:
-                continue
-            limit = TEXT_LIMITS.get(name, {}).get(field.name)
-            c = F.col(field.name)
-            if limit is not None:
-                bad = F.char_length(c) > F.lit(limit)
-            elif isinstance(field.dataType, (T.DecimalType, T.IntegerType)):
-                bad = does_not_fit(c, field.dataType)
-            else:
-                continue
-            frames.append(
-                df.where(bad).select(
-                    F.lit(name).alias("tabela"),
-                    F.col(key).cast("bigint").alias("id"),
-                    F.lit(field.name).alias("coluna"),
-                    c.cast("string").alias("valor"),
-                )
-            )
-    if not frames:
-        raise ValueError("no checkable columns")
-    return union_all(frames)
+    found = [F.when(F.col(c).isNull(), _violation("nulo", c)) for c in required]
+    limits = TEXT_LIMITS.get(table, {})
+    for field in WAREHOUSE_SCHEMAS[table].fields:
+        if field.name == primary_key(table) or field.name not in df.columns:
+            continue
+        if field.name in limits:
+            found.append(F.when(F.char_length(field.name) > limits[field.name], _violation("tipo", field.name)))
+        elif isinstance(field.dataType, (T.DecimalType, T.IntegerType)):
+            found.append(F.when(does_not_fit(field.name, field.dataType), _violation("tipo", field.name)))
+    return F.array_compact(F.array(*found))
+
+
+def _violation(rule: str, column: str) -> Column:
+    return F.struct(F.lit(rule).alias("regra"), F.lit(column).alias("coluna"),
+                    F.col(column).cast("string").alias("valor"))
+
+
+def row_report(df: DataFrame, table: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """(tabela, id, regra, coluna, valor): one row per value of ``df`` that breaks a rule."""
+    key = F.col(primary_key(table)).cast("bigint").alias("id")
+    broken = df.select(key, F.explode(broken_values(df, table, required)).alias("_v"))
+    return broken.select(F.lit(table).alias("tabela"), "id", "_v.*")
+
+
+def domain_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Values that break their declared text length or numeric precision, of several tables."""
+    return union_all([row_report(df, name).drop("regra") for name, df in tables.items()])
+
+
+def key_report(new: DataFrame, existing: DataFrame, table: str) -> DataFrame:
+    """Primary keys of ``new`` rows that are missing, repeated or taken by an ``existing`` row."""
+    key = primary_key(table)
+    keys = new.groupBy(F.col(key).cast("bigint").alias("id")).agg(F.count(F.lit(1)).alias("_n"))
+    taken = existing.select(F.col(key).cast("bigint").alias("id"), F.lit(True).alias("_taken"))
+    rule = (F.when(F.col("id").isNull(), "nulo").when(F.col("_n") > 1, "repetido").when(F.col("_taken"), "existente"))
+    return keys.join(taken, "id", "left").withColumn("regra", rule).where(F.col("regra").isNotNull()).select(
+        F.lit(table).alias("tabela"), "id", "regra", F.lit(key).alias("coluna"), F.col("id").cast("string").alias("valor")
+    )
 
 
 def raise_if_any(report: DataFrame, what: str, sample: int = 10) -> None:
@@ -121,9 +135,3 @@ def raise_if_any(report: DataFrame, what: str, sample: int = 10) -> None:
     if found:
         shown = "; ".join(str(r.asDict()) for r in report.limit(sample).collect())
         raise IntegrityError(f"{what} ({found} in all): {shown}")
-
-
-def raise_if_counts(report: DataFrame, what: str, count_columns: list[str]) -> None:
-    """Stop if any of ``count_columns`` is positive in a small count report."""
-    cond = " OR ".join(f"`{c}` > 0" for c in count_columns)
-    raise_if_any(report.where(cond), what)

@@ -11,12 +11,14 @@ Plan shape, and why:
 
 * Status and destination filters come first; the destination side is the
   handful of locations spelling the port, which the planner broadcasts.
+* Only children of wanted voyages (completed, into the port, not loaded yet)
+  are totalled: a semi join drops the others right after their scan.
 * Children are aggregated per voyage *before* joining.  Joining both child
   tables to the voyage and then summing multiplies each total by the other
   child's row count; aggregating first avoids that and keeps one busy voyage
   (a tenth of all container rows) from landing in a single join task.  The
-  distinct-container count is computed in two levels, on (voyage, container)
-  and then on voyage, so the busy voyage is spread over many tasks.
+  totals are computed in two levels, on (voyage, container) or (voyage,
+  amount) and then on voyage, so the busy voyage is spread over many tasks.
 * ``fanout=True`` reproduces the inflated totals of the double join exactly
   (total x the other child's row count, at least 1) without running it.
 """
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from drydock.functions.measures import duration_hours
 from drydock.functions.text import COMPLETED_STATUS, HOME_PORT, match_text
-from drydock.operators.facts import distinct_count_and_sum, sum_and_count
+from drydock.operators.facts import distinct_count_and_sum
 from drydock.sources.tables import SourceTables, read_sources
 
 EXTRACT_COLUMNS: tuple[str, ...] = (
@@ -100,6 +102,24 @@ def qualified_voyages(src: SourceTables, status: str = COMPLETED_STATUS, port: s
     return v.join(skippers, v.condutor_idcondutor == skippers.idcondutor, "inner")
 
 
+def bound_for_port(src: SourceTables, status: str = COMPLETED_STATUS, port: str = HOME_PORT) -> DataFrame:
+    """Completed voyages whose existing destination's city matches the port."""
+    dest = src.localizacao.where(match_text("cidade") == F.lit(port)).select(F.col("idlocalizacao").alias("_dest"))
+    v = completed(src.viagem, status)
+    return v.join(dest, v.localizacao_idlocalizacao1 == dest._dest, "left_semi")
+
+
+def children_of(wanted: DataFrame, rows: DataFrame, spread: str) -> DataFrame:
+    """The ``rows`` (containers or fees) of the ``wanted`` voyages.
+
+    They are dealt by voyage and ``spread``.  Without that, the totals would
+    reuse the join's partitions, and with them the one that holds the busiest
+    voyage, which adaptive execution may then no longer split.
+    """
+    ids = wanted.select(F.col("idviagem").alias("viagem_idviagem"))
+    return rows.join(ids, "viagem_idviagem", "left_semi").repartition("viagem_idviagem", spread)
+
+
 def container_totals(contentores: DataFrame) -> DataFrame:
     """Per voyage: distinct containers, container rows and total weight."""
     t = distinct_count_and_sum(contentores, "viagem_idviagem", "idcontentor", "pesocontentor", "_container_rows")
@@ -113,14 +133,20 @@ def container_totals(contentores: DataFrame) -> DataFrame:
 
 def fee_totals(taxas: DataFrame) -> DataFrame:
     """Per voyage: fee rows and total fees."""
-    t = sum_and_count(taxas, "viagem_idviagem", "valor", "_fee_rows")
+    t = distinct_count_and_sum(taxas, "viagem_idviagem", "valor", "valor", "_fee_rows")
     return t.select(F.col("viagem_idviagem").alias("_f_voyage"), "_fee_rows", F.col("_sum").alias("_fees"))
 
 
-def with_child_totals(voyages: DataFrame, src: SourceTables, fanout: bool = False) -> DataFrame:
-    """Attach container count, weight and fee totals (0 when none)."""
-    c = container_totals(src.contentores)
-    f = fee_totals(src.taxas)
+def with_child_totals(voyages: DataFrame, src: SourceTables, fanout: bool = False,
+                      wanted: DataFrame | None = None) -> DataFrame:
+    """Attach container count, weight and fee totals (0 when none).
+
+    ``wanted`` names the voyages whose children are totalled.  It must hold
+    all of ``voyages`` but may hold more, where that is cheaper to compute.
+    """
+    wanted = voyages if wanted is None else wanted
+    c = container_totals(children_of(wanted, src.contentores, "idcontentor"))
+    f = fee_totals(children_of(wanted, src.taxas, "valor"))
     j = voyages.join(c, voyages.idviagem == c._c_voyage, "left").join(f, voyages.idviagem == f._f_voyage, "left")
     weight = F.coalesce(F.col("_weight"), F.lit(0))
     fees = F.coalesce(F.col("_fees"), F.lit(0))
@@ -146,9 +172,15 @@ def extract_voyages(
     port: str = HOME_PORT,
 ) -> DataFrame:
     """The 24-column extract, one row per qualifying voyage."""
-    v = with_child_totals(qualified_voyages(src, status, port), src, fanout)
-    v = v.withColumn("duracao_viagem_horas", duration_hours("datapartida", "datachegada").cast("bigint"))
-    return v.select(*EXTRACT_COLUMNS)
+    return extract_rows(
+        with_child_totals(qualified_voyages(src, status, port), src, fanout, bound_for_port(src, status, port))
+    )
+
+
+def extract_rows(voyages: DataFrame) -> DataFrame:
+    """The extract's columns of qualified voyages with their totals."""
+    hours = duration_hours("datapartida", "datachegada").cast("bigint")
+    return voyages.withColumn("duracao_viagem_horas", hours).select(*EXTRACT_COLUMNS)
 
 
 def extract_voyages_from_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,25 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from drydock.plans import forecast, quality, reports, sea_state, source_reports, voyage_files
-from drydock.plans.runs import standard_run
+from drydock.plans.runs import after_conditions, after_file, after_operational
 from drydock.sources.tables import read_sources, read_table
 from drydock.sources.warehouse import empty_warehouse
 from drydock.session import fresh_folder
 from drydock.operators.integrity import raise_if_any
 
 
-def _enriched(spark: SparkSession, folder: str):
-    return standard_run(spark, folder)["enrich"]
-
-
-def _after_file(spark: SparkSession, folder: str):
-    return standard_run(spark, folder)["csv"]
-
-
-def _after_operational(spark: SparkSession, folder: str):
-    return standard_run(spark, folder)["operational"]
-
-
 # -- the flat files -----------------------------------------------------------
 
 def scan_voyage_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,171 +116,169 @@ def approx_distinct_containers(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Primary-key presence and uniqueness of the enriched warehouse."""
-    return quality.check_primary_keys(_enriched(spark, folder))
+    return quality.check_primary_keys(after_conditions(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """NULL foreign keys of the enriched fact table."""
-    return quality.check_not_null(_enriched(spark, folder))
+    return quality.check_not_null(after_conditions(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact foreign keys without a member in the enriched warehouse."""
-    return quality.check_foreign_keys(_enriched(spark, folder))
+    return quality.check_foreign_keys(after_conditions(spark, folder))
 
 
 def check_column_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Values the standard run's two loads would write that break their types."""
     empty = empty_warehouse(spark, fresh_folder(spark, "warehouses", "empty"))
-    return quality.check_column_domains(
-        empty, _after_operational(spark, folder), read_sources(spark, folder), read_table(spark, folder, "viagens_csv")
-    )
+    return quality.check_column_domains(empty, read_sources(spark, folder), read_table(spark, folder, "viagens_csv"))
 
 
 def negative_duration_voyages(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded facts whose arrival precedes departure."""
-    return quality.negative_duration_voyages(_after_file(spark, folder), _after_operational(spark, folder))
+    return quality.negative_duration_voyages(after_file(spark, folder), after_operational(spark, folder))
 
 
 def dim_natural_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Members sharing a normalised natural key."""
-    return quality.dim_natural_key_collisions(_after_file(spark, folder))
+    return quality.dim_natural_key_collisions(after_file(spark, folder))
 
 
 def surrogate_key_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """File-minted keys equal to unrelated source ids."""
-    return quality.surrogate_key_overlap(_after_file(spark, folder), _after_operational(spark, folder),
+    return quality.surrogate_key_overlap(after_file(spark, folder), after_operational(spark, folder),
                                          read_sources(spark, folder))
 
 
 def vessel_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """File vessels whose lines disagree on the origin country."""
-    return quality.vessel_country_conflicts(_after_file(spark, folder), _after_operational(spark, folder),
+    return quality.vessel_country_conflicts(after_file(spark, folder), after_operational(spark, folder),
                                             read_table(spark, folder, "viagens_csv"))
 
 
 def skipper_age_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Skippers split into members by age."""
-    return quality.skipper_age_splits(_after_file(spark, folder))
+    return quality.skipper_age_splits(after_file(spark, folder))
 
 
 def fleet_by_company(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet size and capacity per company after both loads."""
-    return reports.fleet_by_company(_after_file(spark, folder))
+    return reports.fleet_by_company(after_file(spark, folder))
 
 
 # -- warehouse reports ------------------------------------------------------------
 
 def voyages_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Voyages, revenue, weight and containers per departure year."""
-    return reports.voyages_per_year(_enriched(spark, folder))
+    return reports.voyages_per_year(after_conditions(spark, folder))
 
 
 def yoy_voyage_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year change in voyages."""
-    return reports.yoy_voyage_growth(_enriched(spark, folder))
+    return reports.yoy_voyage_growth(after_conditions(spark, folder))
 
 
 def running_voyages_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly voyages with a running total."""
-    return reports.running_voyages_by_month(_enriched(spark, folder))
+    return reports.running_voyages_by_month(after_conditions(spark, folder))
 
 
 def enrichment_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each year's voyages the enrichment covered."""
-    return reports.enrichment_coverage_by_year(_enriched(spark, folder))
+    return reports.enrichment_coverage_by_year(after_conditions(spark, folder))
 
 
 def sea_state_pivot_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Voyages per month by sea state."""
-    return reports.sea_state_pivot_by_month(_enriched(spark, folder))
+    return reports.sea_state_pivot_by_month(after_conditions(spark, folder))
 
 
 def revenue_rollup_date(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue rolled up the date hierarchy."""
-    return reports.revenue_rollup_date(_enriched(spark, folder))
+    return reports.revenue_rollup_date(after_conditions(spark, folder))
 
 
 def voyages_rollup_location(spark: SparkSession, folder: str) -> DataFrame:
     """Voyages rolled up the origin hierarchy."""
-    return reports.voyages_rollup_location(_enriched(spark, folder))
+    return reports.voyages_rollup_location(after_conditions(spark, folder))
 
 
 def revenue_cube_year_country_type(spark: SparkSession, folder: str) -> DataFrame:
     """Cube over year, origin country and vessel type."""
-    return reports.revenue_cube_year_country_type(_enriched(spark, folder))
+    return reports.revenue_cube_year_country_type(after_conditions(spark, folder))
 
 
 def duration_stats_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duration statistics by origin country."""
-    return reports.duration_stats_by_origin(_enriched(spark, folder))
+    return reports.duration_stats_by_origin(after_conditions(spark, folder))
 
 
 def vessel_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Containers per TEU by vessel type and year."""
-    return reports.vessel_utilization(_enriched(spark, folder))
+    return reports.vessel_utilization(after_conditions(spark, folder))
 
 
 def top_vessels_by_revenue_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Top three vessels by revenue per year."""
-    return reports.top_vessels_by_revenue_per_year(_enriched(spark, folder))
+    return reports.top_vessels_by_revenue_per_year(after_conditions(spark, folder))
 
 
 def company_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue share per shipping company."""
-    return reports.company_revenue_share(_enriched(spark, folder))
+    return reports.company_revenue_share(after_conditions(spark, folder))
 
 
 def skipper_rank_by_voyages(spark: SparkSession, folder: str) -> DataFrame:
     """Top skippers by voyages within each licence class."""
-    return reports.skipper_rank_by_voyages(_enriched(spark, folder))
+    return reports.skipper_rank_by_voyages(after_conditions(spark, folder))
 
 
 def skipper_age_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Skippers and voyages by age band."""
-    return reports.skipper_age_bands(_enriched(spark, folder))
+    return reports.skipper_age_bands(after_conditions(spark, folder))
 
 
 def containers_per_voyage_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Voyages by number of containers carried."""
-    return reports.containers_per_voyage_histogram(_enriched(spark, folder))
+    return reports.containers_per_voyage_histogram(after_conditions(spark, folder))
 
 
 def speed_by_sea_state(spark: SparkSession, folder: str) -> DataFrame:
     """Average and top speed per sea state."""
-    return reports.speed_by_sea_state(_enriched(spark, folder))
+    return reports.speed_by_sea_state(after_conditions(spark, folder))
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate duration median and 90th percentile per vessel type."""
-    return reports.approx_duration_quantiles(_enriched(spark, folder))
+    return reports.approx_duration_quantiles(after_conditions(spark, folder))
 
 
 def fact_star_view(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact with its dimension attributes."""
-    return reports.fact_star_view(_enriched(spark, folder))
+    return reports.fact_star_view(after_conditions(spark, folder))
 
 
 def growth_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Flat-rate five-year forecast of the fact table."""
-    return forecast.growth_forecast(_enriched(spark, folder))
+    return forecast.growth_forecast(after_conditions(spark, folder))
 
 
 def growth_forecast_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line five-year forecast of yearly facts."""
-    return forecast.growth_forecast_trend(_enriched(spark, folder))
+    return forecast.growth_forecast_trend(after_conditions(spark, folder))
 
 
 def predict_sea_state(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted sea state of facts the conditions file never reached."""
-    return sea_state.predict_sea_state(_enriched(spark, folder))
+    return sea_state.predict_sea_state(after_conditions(spark, folder))
 
 
 def sea_state_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of the sea-state predictor on held-out enriched facts."""
-    return sea_state.sea_state_holdout_accuracy(_enriched(spark, folder))
+    return sea_state.sea_state_holdout_accuracy(after_conditions(spark, folder))
 
 
 def sea_state_by_origin_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Observed sea states of enriched voyages per origin and departure quarter."""
-    return sea_state.sea_state_by_origin_quarter(_enriched(spark, folder))
+    return sea_state.sea_state_by_origin_quarter(after_conditions(spark, folder))

@@ -35,14 +35,14 @@ from drydock.operators.dimensions import (
 from drydock.operators.facts import update_matched
 from drydock.operators.integrity import (
     IntegrityError,
-    domain_report,
     foreign_key_report,
-    not_null_report,
+    key_report,
     raise_if_any,
+    row_report,
     union_all,
 )
 from drydock.operators.ordering import next_key
-from drydock.plans.extract import extract_voyages
+from drydock.plans.extract import extract_rows, qualified_voyages, with_child_totals
 from drydock.plans.voyage_files import (
     condition_failures,
     condition_lines,
@@ -56,7 +56,9 @@ from drydock.schema import (
     D_LOCATION,
     D_SKIPPER,
     D_VESSEL,
+    DIMENSION_TABLES,
     FACT,
+    FOREIGN_KEYS,
     LOCATION_SPEC,
     SKIPPER_SPEC,
     VESSEL_SPEC,
@@ -89,8 +91,6 @@ class LoadPlan:
     report: DataFrame
 
 
-
-
 def _count(df: DataFrame | None) -> DataFrame:
     if df is None:
         return None
@@ -113,35 +113,52 @@ def _report(spark: SparkSession, carga: str, lidas: DataFrame, aplicadas: DataFr
         F.col("aplicadas").cast("bigint"),
         (F.col("lidas") - F.col("aplicadas")).cast("bigint").alias("ignoradas"),
         *[F.col(c).cast("bigint").alias(c) for c in REPORT_COLUMNS[4:]],
-    )
+    ).coalesce(1)
 
 
 def check_before_write(wh: Warehouse, facts: DataFrame, members: dict[str, DataFrame]) -> None:
-    """Stop before writing if new rows break a key, NULL, reference or type rule.
+    """Stop before anything is written if new rows break a key, NULL, reference or type rule.
 
     Existing rows were checked when they were written, so only new rows are
-    examined: new fact ids must be unique and present, foreign keys present
-    and resolvable among existing plus new members, values within their
-    declared types.  All checks run as one job.
+    examined: primary keys must be present, unique and not yet taken, foreign
+    keys present and resolvable among existing plus new members, values
+    within their declared types.  All checks run as one job.
     """
     dims = {t: wh.read(t).unionByName(members[t].select(*WAREHOUSE_SCHEMAS[t].fieldNames()))
-            if t in members else wh.read(t) for t in (D_VESSEL, D_SKIPPER, D_LOCATION, D_DATE)}
-    dup = (
-        facts.groupBy("idviagem").agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | F.col("idviagem").isNull())
-        .select(F.lit("f_viagem: chave repetida ou nula").alias("regra"), F.col("idviagem").cast("string").alias("detalhe"))
-    )
-    nulls = not_null_report(facts).where(F.col("nulos") > 0).select(
-        F.lit("f_viagem: chave estrangeira nula").alias("regra"), F.col("coluna").alias("detalhe")
-    )
-    fks = foreign_key_report(facts, dims).select(
-        F.lit("f_viagem: chave estrangeira sem membro").alias("regra"),
-        F.concat_ws("=", "coluna", F.col("valor").cast("string")).alias("detalhe"),
+            if t in members else wh.read(t) for t in DIMENSION_TABLES}
+    found = [row_report(facts, FACT, required=tuple(FOREIGN_KEYS)), key_report(facts, wh.fact, FACT)]
+    for table, rows in members.items():
+        found += [row_report(rows, table), key_report(rows, wh.read(table), table)]
+    raise_if_any(union_all([*found, _dangling(facts, dims)]), "load stopped before writing")
+
+
+def _dangling(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Foreign keys without a member, in the shape of the other violations."""
+    return foreign_key_report(facts, dims).select(
+        F.lit(FACT).alias("tabela"), F.lit(None).cast("bigint").alias("id"), F.lit("sem membro").alias("regra"),
+        "coluna", F.col("valor").cast("string").alias("valor"),
     )
-    domains = domain_report({FACT: facts, **members}).select(
-        F.concat_ws(": ", F.col("tabela"), F.lit("valor fora do tipo")).alias("regra"),
-        F.concat_ws(" ", F.col("id").cast("string"), "coluna", "valor").alias("detalhe"),
-    )
-    raise_if_any(union_all([dup, nulls, fks, domains]), "load stopped before writing")
+
+
+def check_references(wh: Warehouse, facts: DataFrame) -> None:
+    """Stop before facts are committed if the members committed by now lack one that they refer to."""
+    raise_if_any(_dangling(facts, {t: wh.read(t) for t in DIMENSION_TABLES}), "facts without a committed member")
+
+
+def replace_facts(wh: Warehouse, facts: DataFrame, label: str, extra: dict[str, DataFrame],
+                  dimensions: dict[str, DataFrame] | None = None) -> Warehouse:
+    """Write ``facts`` (and ``dimensions``) as new versions of their tables, check them, then commit them as one.
+
+    The rows are checked as written but before any snapshot lists them, so a
+    violation leaves the warehouse as it was and nothing is computed twice.
+    """
+    paths = {t: wh.write(t, df) for t, df in {**(dimensions or {}), FACT: facts}.items()}
+    after = {t: wh.written(t, paths[t]) if t in paths else wh.read(t) for t in (*DIMENSION_TABLES, FACT)}
+    none = {t: wh.spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]) for t in paths}
+    found = [key_report(after[t], none[t], t) for t in paths]
+    found += [row_report(after[FACT], FACT, required=tuple(FOREIGN_KEYS)), _dangling(after[FACT], after)]
+    raise_if_any(union_all(found), "new version not committed")
+    return wh.commit_written({}, label, extra, replacements=paths)
 
 
 def _fact_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -181,10 +198,25 @@ def _commit(wh: Warehouse, plan: LoadPlan, label: str, stage_facts: bool) -> Loa
     """Check, then write members (one commit) and facts with the report (another)."""
     plan = staged_and_checked(wh, plan, stage_facts)
     wh = wh.commit(appends=plan.members, label=label)
-    wh = wh.commit(appends={FACT: plan.facts}, label=label, extra={"cargas": plan.report})
+    check_references(wh, plan.facts)
+    side = {"cargas": plan.report, "origens": fact_origins(plan.facts, wh.seq)}
+    wh = wh.commit(appends={FACT: plan.facts}, label=label, extra=side)
     return LoadResult(wh, plan.report)
 
 
+def fact_origins(facts: DataFrame, sequence: int) -> DataFrame:
+    """Where facts come from, kept beside them: the load, its place in the order of loads, and the file line.
+
+    Facts of the operational load have no line.
+    """
+    from_file = "linha" in facts.columns
+    return facts.select(
+        "idviagem", F.lit("csv" if from_file else "operational").alias("carga"),
+        F.lit(sequence).cast("bigint").alias("ordem_carga"),
+        (F.col("linha") if from_file else F.lit(None)).cast("bigint").alias("linha"),
+    )
+
+
 def plan_operational(wh: Warehouse, src: SourceTables, fanout: bool = False) -> LoadPlan:
     """Rows the operational load would append to ``wh``.
 
@@ -193,13 +225,12 @@ def plan_operational(wh: Warehouse, src: SourceTables, fanout: bool = False) ->
     in order of first use: voyages by ascending id, departure first.
     """
     spark = wh.spark
-    extracted = extract_voyages(src, fanout=fanout)
-    loaded = wh.fact.select(F.col("idviagem").alias("_loaded"))
-    flagged = extracted.join(loaded, extracted.idviagem == loaded._loaded, "left").withColumn(
-        "_apply", F.col("_loaded").isNull()
-    ).drop("_loaded")
-    staged = wh.stage(flagged, "extract")
-    new = staged.where("_apply")
+    voyages = qualified_voyages(src)
+    loaded = wh.fact.select("idviagem", F.lit(True).alias("_loaded"))
+    flagged = voyages.join(loaded, "idviagem", "left").withColumn("_apply", F.col("_loaded").isNull())
+    staged = wh.stage(flagged, "voyages")
+    # Only voyages to load need totals, so a later load reads the children of few.
+    new = wh.stage(extract_rows(with_child_totals(staged.where("_apply"), src, fanout)), "extract")
 
     raise_if_any(
         new.where(F.col("datapartida").isNull() | F.col("datachegada").isNull()).select("idviagem"),
@@ -419,7 +450,7 @@ def enrich(wh: Warehouse, raw_lines: DataFrame, label: str = "enrich") -> LoadRe
     updated = update_matched(fact, updates, "idviagem", ["estado_mar", "distancia_km"])
     applied = updates.join(fact.select("idviagem"), "idviagem", "left_semi")
     report = _report(spark, "enrich", _count(lines), _count(applied), {})
-    wh = wh.commit(replacements={FACT: updated}, label=label, extra={"cargas": report})
+    wh = replace_facts(wh, updated, label, {"cargas": report})
     return LoadResult(wh, report)
 
 

@@ -20,10 +20,11 @@ from drydock.schema import (
     LOCATION_SPEC,
     SKIPPER_SPEC,
     VESSEL_SPEC,
+    WAREHOUSE_SCHEMAS,
     WAREHOUSE_TABLES,
 )
 from drydock.sources.tables import SourceTables
-from drydock.sources.warehouse import Warehouse, empty_warehouse
+from drydock.sources.warehouse import Warehouse
 
 DIMENSION_NAMES = (("barco", VESSEL_SPEC), ("condutor", SKIPPER_SPEC), ("localizacao", LOCATION_SPEC))
 
@@ -40,19 +41,22 @@ def check_foreign_keys(wh: Warehouse) -> DataFrame:
     return foreign_key_report(wh.fact, {t: wh.read(t) for t in DIMENSION_TABLES})
 
 
-def check_column_domains(empty: Warehouse, after_operational: Warehouse, src: SourceTables,
-                         voyage_file: DataFrame) -> DataFrame:
+def check_column_domains(empty: Warehouse, src: SourceTables, voyage_file: DataFrame) -> DataFrame:
     """Type violations in what the operational load and then the file load would write.
 
-    ``empty`` is the warehouse the operational load starts from and
-    ``after_operational`` the one the file load starts from.
+    Both loads are only planned.  The second is planned against a scratch copy
+    of what the first would leave in ``empty``, where a value that does not
+    fit its column is missing; keys always fit.
     """
     first = plan_operational(empty, src)
-    second = plan_voyage_file(after_operational, voyage_file)
-    return union_all([
-        domain_report({FACT: first.facts, **first.members}),
-        domain_report({FACT: second.facts, **second.members}),
-    ])
+    left = {FACT: first.facts, **first.members}
+    after = empty.commit(appends={t: _fitting(df, t) for t, df in left.items()})
+    second = plan_voyage_file(after, voyage_file)
+    return union_all([domain_report(left), domain_report({FACT: second.facts, **second.members})])
+
+
+def _fitting(df: DataFrame, table: str) -> DataFrame:
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[table].fields])
 
 
 def negative_duration_voyages(after_file: Warehouse, after_operational: Warehouse) -> DataFrame:
@@ -145,7 +149,3 @@ def skipper_age_splits(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("membros"), F.sort_array(F.collect_set("idade")).alias("idades")
     )
     return groups.where(F.size("idades") > 1)
-
-
-def fresh_empty(wh: Warehouse) -> Warehouse:
-    return empty_warehouse(wh.spark, wh.root + "/_empty")

@@ -1,165 +1,181 @@
 """Load scenarios over a folder of source tables.
 
 The standard run loads an empty warehouse with the operational load, the
-voyage file and the conditions file, in that order.  Its snapshots after each
-load are what the reports read.  A run is built once per source folder and
-session process and then shared; every run writes a fresh warehouse under
-the shared checkpoint folder, so nothing is overwritten.
+voyage file and the conditions file, in that order.  The state after each load
+is a snapshot that reports read.  Every snapshot is built on demand, from the
+one before it, and reads no other table than its own loads do.  It is then
+shared until one of those tables changes (see ``table_version``).  Each one
+writes a warehouse folder of its own under the shared checkpoint folder, so
+nothing is overwritten.
 """
 
 from __future__ import annotations
 
-import os
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from drydock.plans.batched_loads import load_voyage_file_in_batches
 from drydock.plans.loads import enrich, load_operational, load_reports, load_voyage_file
 from drydock.session import checkpoint_dir, ensure_checkpoint_dir, fresh_folder
-from drydock.sources.tables import read_sources, read_table
+from drydock.sources.tables import (
+    LATER_ROWS_OF,
+    SOURCE_TABLE_NAMES,
+    read_grown_sources,
+    read_sources,
+    read_table,
+    table_version,
+)
 from drydock.sources.warehouse import Warehouse, empty_warehouse, open_warehouse
 
 # Keys minted by the file load come from this range under the key-floor run,
 # far above any source id.
 KEY_FLOOR = 1_000_000_000_000_000
 
-_RUNS: dict[tuple, dict[str, Warehouse]] = {}
-_LOCK = threading.Lock()
+WITH_FILE = (*SOURCE_TABLE_NAMES, "viagens_csv")
+WITH_CONDITIONS = (*WITH_FILE, "condicoes_csv")
+GROWN = (*SOURCE_TABLE_NAMES, *LATER_ROWS_OF)
 
+_SNAPSHOTS: dict[tuple, Warehouse] = {}
+_LOCK = threading.RLock()
 
-def _key(spark: SparkSession, scenario: str, folder: str) -> tuple:
-    return (scenario, os.path.abspath(folder) if "://" not in folder else folder, checkpoint_dir(spark),
-            spark.sparkContext.applicationId)
 
+def _snapshot(spark: SparkSession, folder: str, name: str, tables: tuple[str, ...],
+              load: Callable[[Warehouse], Warehouse],
+              base: Callable[[SparkSession, str], Warehouse] | None = None) -> Warehouse:
+    """The warehouse that ``load`` makes of the snapshot ``base`` (or of an empty one).
 
-def _memo(spark: SparkSession, scenario: str, folder: str, build) -> dict[str, Warehouse]:
-    key = _key(spark, scenario, folder)
+    ``tables`` are all tables that it depends on, those of ``base`` included.
+    """
+    key = (name, folder, table_version(spark, folder, tables), checkpoint_dir(spark), spark.sparkContext.applicationId)
     with _LOCK:
-        if key not in _RUNS:
+        if key not in _SNAPSHOTS:
             ensure_checkpoint_dir(spark)
-            _RUNS[key] = build(empty_warehouse(spark, fresh_folder(spark, "warehouses", scenario)))
-        return _RUNS[key]
+            root = fresh_folder(spark, "warehouses", name)
+            start = base(spark, folder).clone_to(root) if base else empty_warehouse(spark, root)
+            _SNAPSHOTS[key] = load(start)
+        return _SNAPSHOTS[key]
 
 
-def standard_run(spark: SparkSession, folder: str) -> dict[str, Warehouse]:
-    """Snapshots 'operational', 'csv' and 'enrich' of the standard run."""
+def after_operational(spark: SparkSession, folder: str) -> Warehouse:
+    """The operational load into an empty warehouse."""
+    return _snapshot(spark, folder, "operational", SOURCE_TABLE_NAMES,
+                     lambda wh: load_operational(wh, read_sources(spark, folder)).warehouse)
 
-    def build(wh: Warehouse) -> dict[str, Warehouse]:
-        snaps = {}
-        wh = load_operational(wh, read_sources(spark, folder)).warehouse
-        snaps["operational"] = wh
-        wh = load_voyage_file(wh, read_table(spark, folder, "viagens_csv")).warehouse
-        snaps["csv"] = wh
-        wh = enrich(wh, read_table(spark, folder, "condicoes_csv")).warehouse
-        snaps["enrich"] = wh
-        return snaps
 
-    return _memo(spark, "standard", folder, build)
+def after_file(spark: SparkSession, folder: str) -> Warehouse:
+    """The operational load, then the voyage file."""
+    return _snapshot(spark, folder, "file", WITH_FILE,
+                     lambda wh: load_voyage_file(wh, read_table(spark, folder, "viagens_csv")).warehouse,
+                     after_operational)
 
 
-def file_only_run(spark: SparkSession, folder: str) -> dict[str, Warehouse]:
-    """The voyage file loaded into an empty warehouse."""
+def after_conditions(spark: SparkSession, folder: str) -> Warehouse:
+    """The standard run: operational load, voyage file, conditions file."""
+    return _snapshot(spark, folder, "conditions", WITH_CONDITIONS,
+                     lambda wh: enrich(wh, read_table(spark, folder, "condicoes_csv")).warehouse, after_file)
 
-    def build(wh: Warehouse) -> dict[str, Warehouse]:
-        return {"csv": load_voyage_file(wh, read_table(spark, folder, "viagens_csv")).warehouse}
 
-    return _memo(spark, "file_only", folder, build)
+def file_only(spark: SparkSession, folder: str) -> Warehouse:
+    """The voyage file loaded into an empty warehouse."""
+    return _snapshot(spark, folder, "file-only", ("viagens_csv",),
+                     lambda wh: load_voyage_file(wh, read_table(spark, folder, "viagens_csv")).warehouse)
 
 
-def fanout_run(spark: SparkSession, folder: str) -> dict[str, Warehouse]:
+def fanout(spark: SparkSession, folder: str) -> Warehouse:
     """The operational load storing the double join's inflated totals."""
+    return _snapshot(spark, folder, "fanout", SOURCE_TABLE_NAMES,
+                     lambda wh: load_operational(wh, read_sources(spark, folder), fanout=True).warehouse)
 
-    def build(wh: Warehouse) -> dict[str, Warehouse]:
-        return {"operational": load_operational(wh, read_sources(spark, folder), fanout=True).warehouse}
 
-    return _memo(spark, "fanout", folder, build)
+def key_floor(spark: SparkSession, folder: str) -> Warehouse:
+    """Operational load, then the voyage file minting keys from KEY_FLOOR."""
+    return _snapshot(spark, folder, "key-floor", WITH_FILE,
+                     lambda wh: load_voyage_file(wh, read_table(spark, folder, "viagens_csv"), KEY_FLOOR).warehouse,
+                     after_operational)
 
 
-def key_floor_run(spark: SparkSession, folder: str) -> dict[str, Warehouse]:
-    """Operational load, then the voyage file minting keys from KEY_FLOOR."""
+def rerun(spark: SparkSession, folder: str) -> Warehouse:
+    """The standard run, then all three loads again on its result."""
 
-    def build(wh: Warehouse) -> dict[str, Warehouse]:
-        wh = load_operational(wh, read_sources(spark, folder)).warehouse
-        wh = load_voyage_file(wh, read_table(spark, folder, "viagens_csv"), key_floor=KEY_FLOOR).warehouse
-        return {"csv": wh}
+    def again(wh: Warehouse) -> Warehouse:
+        wh = load_operational(wh, read_sources(spark, folder), label="operational-2").warehouse
+        wh = load_voyage_file(wh, read_table(spark, folder, "viagens_csv"), label="csv-2").warehouse
+        return enrich(wh, read_table(spark, folder, "condicoes_csv"), label="enrich-2").warehouse
 
-    return _memo(spark, "key_floor", folder, build)
+    return _snapshot(spark, folder, "rerun", WITH_CONDITIONS, again, after_conditions)
 
 
-def rerun(spark: SparkSession, folder: str) -> dict[str, Warehouse]:
-    """The standard run, then all three loads again on its result."""
-    first = standard_run(spark, folder)["enrich"]
+def after_growth(spark: SparkSession, folder: str) -> Warehouse:
+    """The operational load, then again after later rows arrived in the source tables."""
+    return _snapshot(spark, folder, "growth", GROWN, lambda wh: _load_grown(wh, folder), after_operational)
 
-    def build(_: Warehouse) -> dict[str, Warehouse]:
-        wh = load_operational(first, read_sources(spark, folder), label="operational-2").warehouse
-        wh = load_voyage_file(wh, read_table(spark, folder, "viagens_csv"), label="csv-2").warehouse
-        wh = enrich(wh, read_table(spark, folder, "condicoes_csv"), label="enrich-2").warehouse
-        return {"enrich": wh}
 
-    return _memo(spark, "rerun", folder, build)
+def _load_grown(wh: Warehouse, folder: str) -> Warehouse:
+    return load_operational(wh, read_grown_sources(wh.spark, folder), label="operational-2").warehouse
 
 
 # -- jobs over a folder of source tables -------------------------------------
 
 def etl_operational(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table after the operational load into an empty warehouse."""
-    return standard_run(spark, folder)["operational"].fact
+    return after_operational(spark, folder).fact
 
 
 def etl_operational_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table after the operational load that stores inflated totals."""
-    return fanout_run(spark, folder)["operational"].fact
+    return fanout(spark, folder).fact
 
 
 def etl_voyage_file(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table after loading the voyage file into an empty warehouse."""
-    return file_only_run(spark, folder)["csv"].fact
+    return file_only(spark, folder).fact
 
 
 def etl_voyage_file_after_operational(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table after the operational load and then the voyage file."""
-    return standard_run(spark, folder)["csv"].fact
+    return after_file(spark, folder).fact
 
 
 def etl_voyage_file_with_key_floor(spark: SparkSession, folder: str) -> DataFrame:
     """As etl_voyage_file_after_operational, file keys minted from KEY_FLOOR."""
-    return key_floor_run(spark, folder)["csv"].fact
+    return key_floor(spark, folder).fact
 
 
 def etl_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table after the standard run's enrichment."""
-    return standard_run(spark, folder)["enrich"].fact
+    return after_conditions(spark, folder).fact
 
 
 def etl_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table after running the standard run twice over the same inputs."""
-    return rerun(spark, folder)["enrich"].fact
+    return rerun(spark, folder).fact
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What each load of the standard run read, applied, skipped and added."""
-    return load_reports(standard_run(spark, folder)["enrich"])
+    return load_reports(after_conditions(spark, folder))
 
 
 def vessels_after_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Vessel dimension after the operational load and the voyage file."""
-    return standard_run(spark, folder)["csv"].read("d_barco")
+    return after_file(spark, folder).read("d_barco")
 
 
 def skippers_after_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Skipper dimension after the operational load and the voyage file."""
-    return standard_run(spark, folder)["csv"].read("d_condutor")
+    return after_file(spark, folder).read("d_condutor")
 
 
 def locations_after_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Location dimension after the operational load and the voyage file."""
-    return standard_run(spark, folder)["csv"].read("d_localizacao")
+    return after_file(spark, folder).read("d_localizacao")
 
 
 def dates_after_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension after the operational load and the voyage file."""
-    return standard_run(spark, folder)["csv"].read("d_tempo")
+    return after_file(spark, folder).read("d_tempo")
 
 
 # Stop points of the resumed run: commits each run makes before it stops.
@@ -169,28 +185,26 @@ def dates_after_loads(spark: SparkSession, folder: str) -> DataFrame:
 RESUME_STOPS = (3, 2)
 
 
-def resumed_run(spark: SparkSession, folder: str, batch_lines: int = 100,
-                stops: tuple[int, ...] = RESUME_STOPS) -> dict[str, Warehouse]:
+def resumed(spark: SparkSession, folder: str, batch_lines: int = 100,
+            stops: tuple[int, ...] = RESUME_STOPS) -> Warehouse:
     """The operational load, then the voyage file in committed batches,
     stopped after ``stops`` commits and restarted each time from the
     reopened warehouse until every line is loaded."""
-    operational = standard_run(spark, folder)["operational"]
 
-    def build(wh: Warehouse) -> dict[str, Warehouse]:
-        root = operational.clone_to(wh.root).root
+    def in_batches(wh: Warehouse) -> Warehouse:
         for budget in (*stops, None):
-            restarted = open_warehouse(spark, root)
             result = load_voyage_file_in_batches(
-                restarted, read_table(spark, folder, "viagens_csv"), batch_lines=batch_lines, max_commits=budget
+                open_warehouse(spark, wh.root), read_table(spark, folder, "viagens_csv"), batch_lines=batch_lines,
+                max_commits=budget,
             )
             if result.done:
-                return {"csv": result.warehouse}
+                return result.warehouse
         raise AssertionError("a run without a stop always finishes")
 
-    return _memo(spark, f"resumed-{batch_lines}-{stops}", folder, build)
+    return _snapshot(spark, folder, f"resumed-{batch_lines}-{stops}", WITH_FILE, in_batches, after_operational)
 
 
 def etl_voyage_file_resumed(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table after the voyage file was loaded in batches of 100 lines,
     stopped and restarted, after the operational load."""
-    return resumed_run(spark, folder)["csv"].fact
+    return resumed(spark, folder).fact

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drydock.functions.measures import micros_between
-from drydock.functions.text import COMPLETED_STATUS, HOME_PORT, match_text
+from drydock.functions.text import COMPLETED_STATUS, match_text
 from drydock.operators.integrity import union_all
 from drydock.operators.statistics import max_before
-from drydock.plans.extract import completed, qualified_voyages, with_child_totals
+from drydock.plans.extract import bound_for_port, completed, qualified_voyages, with_child_totals
 from drydock.sources.tables import SourceTables
 
 # Relations of the operational database: name, referencing table and column,
@@ -31,14 +31,18 @@ def source_dangling_references(src: SourceTables) -> DataFrame:
     Referencing rows are counted per value first (partial aggregation), so
     the anti join sees one row per distinct value.
     """
-    frames = []
-    for name, table, column, target, key in RELATIONS:
-        refs = getattr(src, table).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("valor")).agg(
-            F.count(F.lit(1)).alias("linhas")
+    counts, keys = [], []
+    for table in dict.fromkeys(r[1] for r in RELATIONS):
+        own = [(name, column) for name, of, column, _, _ in RELATIONS if of == table]
+        refs = F.array(*[F.struct(F.lit(n).alias("relacao"), F.col(c).alias("valor")) for n, c in own])
+        # One scan per table, however many references its rows hold.
+        counts.append(
+            getattr(src, table).select(F.explode(refs).alias("_r")).select("_r.*").where(F.col("valor").isNotNull())
+            .groupBy("relacao", "valor").agg(F.count(F.lit(1)).alias("linhas"))
         )
-        keys = getattr(src, target).select(F.col(key).alias("valor"))
-        frames.append(refs.join(keys, "valor", "left_anti").select(F.lit(name).alias("relacao"), "valor", "linhas"))
-    return union_all(frames)
+    for name, _, _, target, key in RELATIONS:
+        keys.append(getattr(src, target).select(F.lit(name).alias("relacao"), F.col(key).alias("valor")))
+    return union_all(counts).join(union_all(keys), ["relacao", "valor"], "left_anti")
 
 
 def duplicate_container_rows(src: SourceTables) -> DataFrame:
@@ -66,13 +70,6 @@ def container_voyage_counts(src: SourceTables) -> DataFrame:
     )
 
 
-def bound_for_port(src: SourceTables, status: str = COMPLETED_STATUS, port: str = HOME_PORT) -> DataFrame:
-    """Completed voyages whose existing destination's city matches the port."""
-    dest = src.localizacao.where(match_text("cidade") == F.lit(port)).select(F.col("idlocalizacao").alias("_dest"))
-    v = completed(src.viagem, status)
-    return v.join(dest, v.localizacao_idlocalizacao1 == dest._dest, "left_semi")
-
-
 def dropped_voyages_report(src: SourceTables) -> DataFrame:
     """Voyages passing the status and port tests but missing from the extract.
 
@@ -149,7 +146,7 @@ def port_arrivals_by_month(src: SourceTables) -> DataFrame:
 
 def port_traffic_all_destinations(src: SourceTables) -> DataFrame:
     """The extract's totals for every destination at once."""
-    v = with_child_totals(qualified_voyages(src, port=None), src)
+    v = with_child_totals(qualified_voyages(src, port=None), src, wanted=completed(src.viagem))
     return v.groupBy(match_text("cidade_destino").alias("destino")).agg(
         F.count(F.lit(1)).alias("viagens"),
         F.sum("num_contentores").cast("bigint").alias("contentores"),

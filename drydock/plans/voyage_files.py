@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from drydock.functions.parsing import parse_date_dmy, parse_decimal, parse_int
 from drydock.functions.text import map_sea_state, normalize_code
-from drydock.operators.integrity import union_all
 from drydock.operators.ordering import keep_first, keep_last
 from drydock.schema import CONDITIONS_FILE_FIELDS, VOYAGE_FILE_FIELDS
 from drydock.sources.tables import read_table, text_fields
@@ -102,15 +101,13 @@ def parse_voyage_lines(kept: DataFrame) -> DataFrame:
     return kept.select(*[parsed_voyage_field(c).alias(c) if c != "linha" else F.col(c) for c in STAGED_VOYAGE_COLUMNS])
 
 
-def field_failures(lines: DataFrame, fields: tuple[str, ...] = CHECKED_FIELDS) -> DataFrame:
-    """(linha, idviagem_texto, campo, valor) per field of ``lines`` that fails."""
-    frames = [
-        lines.where(parsed_voyage_field(f).isNull()).select(
-            "linha", F.col("idviagem").alias("idviagem_texto"), F.lit(f).alias("campo"), F.col(f).alias("valor")
-        )
-        for f in fields
-    ]
-    return union_all(frames)
+def field_failures(lines: DataFrame, fields: tuple[str, ...] = CHECKED_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(linha, idviagem_texto, campo, valor, *keep) per field of ``lines`` that fails, found in one scan."""
+    failed = [F.when(parsed_voyage_field(f).isNull(), F.struct(F.lit(f).alias("campo"), F.col(f).alias("valor")))
+              for f in fields]
+    return lines.select(
+        "linha", F.col("idviagem").alias("idviagem_texto"), *keep, F.explode(F.array_compact(F.array(*failed))).alias("_f")
+    ).select("linha", "idviagem_texto", "_f.campo", "_f.valor", *keep)
 
 
 def stage_voyages(lines: DataFrame, loaded_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -138,17 +135,7 @@ def voyage_file_quarantine(lines: DataFrame) -> DataFrame:
     flagged = with_id.join(first.select("_id", F.col("linha").alias("_first")), "_id", "left").withColumn(
         "repetida", F.when(F.col("_id").isNotNull(), F.col("linha") != F.col("_first"))
     )
-    frames = [
-        flagged.where(parsed_voyage_field(f).isNull()).select(
-            "linha",
-            F.col("idviagem").alias("idviagem_texto"),
-            F.lit(f).alias("campo"),
-            F.col(f).alias("valor"),
-            "repetida",
-        )
-        for f in CHECKED_FIELDS
-    ]
-    return union_all(frames)
+    return field_failures(flagged, keep=("repetida",))
 
 
 # -- conditions file ------------------------------------------------------
@@ -168,18 +155,12 @@ def parsed_conditions(lines: DataFrame) -> DataFrame:
 def condition_failures(lines: DataFrame, include_labels: bool = True) -> DataFrame:
     """(linha, problema, campo_texto): bad ids and distances, unknown labels."""
     p = parsed_conditions(lines)
-    frames = [
-        p.where(F.col("_id").isNull()).select("linha", F.lit("id").alias("problema"),
-                                               F.col("id_viagem").alias("campo_texto")),
-        p.where(F.col("_dist").isNull()).select("linha", F.lit("distancia").alias("problema"),
-                                                 F.col("distancia_km").alias("campo_texto")),
-    ]
+    checks = [("id", "_id", "id_viagem"), ("distancia", "_dist", "distancia_km")]
     if include_labels:
-        frames.append(
-            p.where(F.col("_estado").isNull()).select("linha", F.lit("estado").alias("problema"),
-                                                       F.col("estado_mar").alias("campo_texto"))
-        )
-    return union_all(frames)
+        checks.append(("estado", "_estado", "estado_mar"))
+    failed = [F.when(F.col(parsed).isNull(), F.struct(F.lit(problem).alias("problema"), F.col(text).alias("campo_texto")))
+              for problem, parsed, text in checks]
+    return p.select("linha", F.explode(F.array_compact(F.array(*failed))).alias("_f")).select("linha", "_f.*")
 
 
 def winning_conditions(lines: DataFrame) -> DataFrame:

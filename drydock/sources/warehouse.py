@@ -58,9 +58,14 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self.read("f_viagem")
 
-    def as_of(self, label: str) -> Warehouse:
-        """The snapshot right after the last commit carrying ``label``."""
-        return open_warehouse(self.spark, self.root, upto_label=label)
+    def added_since(self, earlier: Warehouse, table: str) -> DataFrame:
+        """Rows appended to ``table`` after the snapshot ``earlier``, without reading older ones."""
+        schema = WAREHOUSE_SCHEMAS[table]
+        known = set(earlier.tables.get(table, ()))
+        if not known <= set(self.tables.get(table, ())):
+            raise ValueError(f"{table} was rewritten since the earlier snapshot")
+        paths = [p for p in self.tables.get(table, ()) if p not in known]
+        return replace(self, tables={table: tuple(paths)}).read(table) if paths else self.spark.createDataFrame([], schema)
 
     # -- writing ---------------------------------------------------------
     def stage(self, df: DataFrame, name: str) -> DataFrame:
@@ -86,35 +91,34 @@ class Warehouse:
         ``extra`` holds side tables (load reports) written under the commit's
         folder and listed in the manifest with action 'extra'.
         """
-        seq = self.seq + 1
-        tables = dict(self.tables)
-        entries: list[tuple] = []
-        for table, df in (appends or {}).items():
-            path = f"{self.root}/{table}/{_attempt(seq)}"
-            conform(df, WAREHOUSE_SCHEMAS[table]).write.mode("errorifexists").parquet(path)
-            tables[table] = tables.get(table, ()) + (path,)
-            entries.append((seq, table, "append", path, label))
-        for table, df in (replacements or {}).items():
-            path = f"{self.root}/{table}/{_attempt(seq)}"
-            conform(df, WAREHOUSE_SCHEMAS[table]).write.mode("errorifexists").parquet(path)
-            tables[table] = (path,)
-            entries.append((seq, table, "replace", path, label))
-        for name, df in (extra or {}).items():
-            path = f"{self.root}/_{name}/{_attempt(seq)}"
-            df.coalesce(1).write.mode("errorifexists").parquet(path)
-            entries.append((seq, name, "extra", path, label))
-        return self._record(seq, tables, entries, label)
+        return self.commit_written(
+            {t: (self.write(t, df),) for t, df in (appends or {}).items()}, label, extra,
+            {t: self.write(t, df) for t, df in (replacements or {}).items()},
+        )
+
+    def write(self, table: str, df: DataFrame) -> str:
+        """Write rows of ``table`` in declared types to a new folder that no snapshot lists yet.
+
+        They can be read back with :meth:`written` and checked before
+        :meth:`commit_written` makes them part of the table.
+        """
+        path = f"{self.root}/{table}/{_attempt(self.seq + 1)}"
+        conform(df, WAREHOUSE_SCHEMAS[table]).write.mode("errorifexists").parquet(path)
+        return path
+
+    def written(self, table: str, path: str) -> DataFrame:
+        return replace(self, tables={table: (path,)}).read(table)
 
     def commit_written(
         self,
         appends: dict[str, tuple[str, ...]],
         label: str = "",
         extra: dict[str, DataFrame] | None = None,
+        replacements: dict[str, str] | None = None,
     ) -> Warehouse:
-        """Commit folders of rows that are already written, as appends.
+        """Commit folders of rows that are already written.
 
-        The rows were written earlier (in one job for many commits); this
-        commit only records their folders in the manifest, so its cost does
+        The commit only records the folders in the manifest, so its cost does
         not depend on how many rows they hold.
         """
         seq = self.seq + 1
@@ -123,9 +127,12 @@ class Warehouse:
         for table, paths in appends.items():
             tables[table] = tables.get(table, ()) + tuple(paths)
             entries.extend((seq, table, "append", p, label) for p in paths)
+        for table, path in (replacements or {}).items():
+            tables[table] = (path,)
+            entries.append((seq, table, "replace", path, label))
         for name, df in (extra or {}).items():
             path = f"{self.root}/_{name}/{_attempt(seq)}"
-            df.coalesce(1).write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
             entries.append((seq, name, "extra", path, label))
         return self._record(seq, tables, entries, label)
 
@@ -140,22 +147,21 @@ class Warehouse:
 
         Data folders are immutable, so the clone lists the same folders in its
         own manifest instead of copying rows; its later commits go under
-        ``root`` and leave this snapshot untouched.
+        ``root`` and leave this snapshot untouched.  Side tables come along.
         """
         root = root.rstrip("/")
         entries = [(1, t, "append", p, label) for t, paths in self.tables.items() for p in paths]
+        entries += [(1, r.tabela, "extra", r.caminho, r.etiqueta) for r in _manifest_rows(self.spark, self.root)
+                    if r.acao == "extra" and r.seq <= self.seq]
         if not entries:
             entries = [(1, "", "noop", "", label)]
         _write_manifest(self.spark, root, 1, entries)
         return replace(self, root=root, seq=1, labels=(label,))
 
-    def extras(self, name: str, label: str | None = None) -> DataFrame | None:
-        """Side tables of commits up to this snapshot, optionally one label's."""
+    def extras(self, name: str) -> DataFrame | None:
+        """A side table: its rows of all commits up to this snapshot."""
         rows = _manifest_rows(self.spark, self.root)
         paths = [r.caminho for r in rows if r.acao == "extra" and r.tabela == name and r.seq <= self.seq]
-        if label is not None:
-            paths = [r.caminho for r in rows if r.acao == "extra" and r.tabela == name and r.seq <= self.seq
-                     and r.etiqueta == label]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
@@ -190,23 +196,20 @@ def _manifest_rows(spark: SparkSession, root: str) -> list:
     try:
         df = spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").json(f"{root}/_manifest")
         return sorted(df.collect(), key=lambda r: r.seq)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 
-def open_warehouse(spark: SparkSession, root: str, upto_label: str | None = None) -> Warehouse:
-    """Reopen the last committed state (or the state after ``upto_label``).
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Reopen the last committed state.
 
     The manifest is metadata, a few rows per commit, so it is read to the
     driver; table rows never are.
     """
     root = root.rstrip("/")
     rows = _manifest_rows(spark, root)
-    if upto_label is not None:
-        marked = [r.seq for r in rows if r.etiqueta == upto_label]
-        if not marked:
-            raise KeyError(f"no commit labelled {upto_label!r} in {root}")
-        rows = [r for r in rows if r.seq <= max(marked)]
     wh = empty_warehouse(spark, root)
     tables = dict(wh.tables)
     labels: list[str] = []

@@ -39,8 +39,8 @@ def test_matches_reference_sql(spark, name):
 
 def test_rerun_changes_nothing(spark):
     folder = sf_dir("sf0.001")
-    first = runs.standard_run(spark, folder)["enrich"]
-    second = runs.rerun(spark, folder)["enrich"]
+    first = runs.after_conditions(spark, folder)
+    second = runs.rerun(spark, folder)
     for table in ("f_viagem", "d_barco", "d_condutor", "d_localizacao", "d_tempo"):
         a, b = first.read(table), second.read(table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
@@ -64,8 +64,8 @@ def test_resumed_load_matches_reference_sql(spark):
 @pytest.mark.parametrize("batch_lines,stops", [(15, (1, 4)), (10_000, (1,))])
 def test_resumed_load_equals_uninterrupted_load(spark, batch_lines, stops):
     folder = sf_dir("sf0.001")
-    whole = runs.standard_run(spark, folder)["csv"]
-    resumed = runs.resumed_run(spark, folder, batch_lines, stops)["csv"]
+    whole = runs.after_file(spark, folder)
+    resumed = runs.resumed(spark, folder, batch_lines, stops)
     for table in ("f_viagem", "d_barco", "d_condutor", "d_localizacao", "d_tempo"):
         a, b = whole.read(table), resumed.read(table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
@@ -77,7 +77,7 @@ def test_batches_commit_members_before_facts(spark, scratch):
     from drydock.sources.warehouse import open_warehouse
 
     folder = sf_dir("sf0.001")
-    start = runs.standard_run(spark, folder)["operational"].clone_to(scratch)
+    start = runs.after_operational(spark, folder).clone_to(scratch)
     lines = read_table(spark, folder, "viagens_csv")
     # One commit: the first batch's new members, and none of its facts.
     first = load_voyage_file_in_batches(start, lines, batch_lines=25, max_commits=1)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from drydock.schema import FACT, FILE_SCHEMAS, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
+from drydock.schema import DIMENSION_TABLES, FACT, FILE_SCHEMAS, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from drydock.sources import warehouse
 from drydock.sources.warehouse import empty_warehouse, open_warehouse
 from drydock.streaming.aggregates import stream_container_totals, stream_daily_departures
@@ -41,7 +41,9 @@ def test_conditions_streams_merge_every_batch(spark, scratch):
     wh = empty_warehouse(spark, f"{scratch}/wh")
     fact = spark.createDataFrame([(1,)], "idviagem bigint")
     fact = fact.select("idviagem", *[F.lit(1).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[FACT].fields[1:]])
-    wh.commit(appends={FACT: fact})
+    members = {t: spark.range(1).select(*[F.lit(1).cast(f.dataType).alias(f.name) if i == 0 else F.lit(None).cast(f.dataType).alias(f.name)
+                                          for i, f in enumerate(WAREHOUSE_SCHEMAS[t].fields)]) for t in DIMENSION_TABLES}
+    wh.commit(appends={FACT: fact, **members})
     for name, label, distance in (("a", "calmo", "100"), ("b", "agitado", "200,5")):
         line = [tuple({"linha": 1, "id_viagem": "1", "estado_mar": label, "distancia_km": distance}[c] for c in FILE_SCHEMAS["condicoes_csv"].fieldNames())]
         spark.createDataFrame(line, FILE_SCHEMAS["condicoes_csv"]).coalesce(1).write.parquet(f"{scratch}/{name}")
