@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drydock.functions.impute import impute_sex, impute_vessel_size
@@ -116,17 +116,19 @@ def _report(spark: SparkSession, carga: str, lidas: DataFrame, aplicadas: DataFr
     ).coalesce(1)
 
 
-def check_before_write(wh: Warehouse, facts: DataFrame, members: dict[str, DataFrame]) -> None:
+def check_before_write(wh: Warehouse, facts: DataFrame, members: dict[str, DataFrame], updates: bool = False) -> None:
     """Stop before anything is written if new rows break a key, NULL, reference or type rule.
 
     Existing rows were checked when they were written, so only new rows are
     examined: primary keys must be present, unique and not yet taken, foreign
     keys present and resolvable among existing plus new members, values
-    within their declared types.  All checks run as one job.
+    within their declared types.  All checks run as one job.  With
+    ``updates`` the facts are new values of stored ones.
     """
     dims = {t: wh.read(t).unionByName(members[t].select(*WAREHOUSE_SCHEMAS[t].fieldNames()))
             if t in members else wh.read(t) for t in DIMENSION_TABLES}
-    found = [row_report(facts, FACT, required=tuple(FOREIGN_KEYS)), key_report(facts, wh.fact, FACT)]
+    stored = wh.fact.limit(0) if updates else wh.fact
+    found = [row_report(facts, FACT, required=tuple(FOREIGN_KEYS)), key_report(facts, stored, FACT)]
     for table, rows in members.items():
         found += [row_report(rows, table), key_report(rows, wh.read(table), table)]
     raise_if_any(union_all([*found, _dangling(facts, dims)]), "load stopped before writing")
@@ -237,6 +239,15 @@ def plan_operational(wh: Warehouse, src: SourceTables, fanout: bool = False) ->
         "voyages to load lack a departure or arrival time",
     )
 
+    facts, members = rows_of_extract(wh, new)
+    report = _report(spark, "operational", _count(staged), _count(new),
+                     {"novos_barcos": members[D_VESSEL], "novos_condutores": members[D_SKIPPER],
+                      "novas_localizacoes": members[D_LOCATION], "novas_datas": members[D_DATE]})
+    return LoadPlan(facts, members, report)
+
+
+def rows_of_extract(wh: Warehouse, new: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The facts of extracted voyages, and the members they need that ``wh`` lacks."""
     vessels = members_by_source_key(
         wh.read(D_VESSEL),
         new.select(
@@ -272,26 +283,25 @@ def plan_operational(wh: Warehouse, src: SourceTables, fanout: bool = False) ->
     )
     new_dates = dates.where("_new")
 
-    facts = _fact_rows(
-        _with_date_keys(new, dates).select(
-            "idviagem",
-            F.col("idbarco").alias("d_barco_idbarco"),
-            F.col("idcondutor").alias("d_condutor_idcondutor"),
-            F.col("id_origem").alias("d_localizacao_idlocalizacao"),
-            "d_tempo_partida",
-            "d_tempo_chegada",
-            "receita_taxas_eur",
-            "num_contentores",
-            "peso_total_contentores_kg",
-            F.coalesce(F.col("capacidadeteu"), F.lit(0)).alias("teu_total"),
-            F.coalesce(F.col("duracao_viagem_horas"), F.lit(0)).alias("duracao_viagem_horas"),
-        )
-    )
-    members = {D_VESSEL: vessels, D_SKIPPER: skippers, D_LOCATION: origins, D_DATE: new_dates}
-    report = _report(spark, "operational", _count(staged), _count(new),
-                     {"novos_barcos": vessels, "novos_condutores": skippers, "novas_localizacoes": origins,
-                      "novas_datas": new_dates})
-    return LoadPlan(facts, members, report)
+    facts = _fact_rows(_with_date_keys(new, dates).select(*fact_values()))
+    return facts, {D_VESSEL: vessels, D_SKIPPER: skippers, D_LOCATION: origins, D_DATE: new_dates}
+
+
+def fact_values(departure: str = "d_tempo_partida", arrival: str = "d_tempo_chegada") -> list[Column]:
+    """Fact columns of an extract row, unrounded; the date columns are taken from the two named ones."""
+    return [
+        F.col("idviagem"),
+        F.col("idbarco").alias("d_barco_idbarco"),
+        F.col("idcondutor").alias("d_condutor_idcondutor"),
+        F.col("id_origem").alias("d_localizacao_idlocalizacao"),
+        F.col(departure).alias("d_tempo_partida"),
+        F.col(arrival).alias("d_tempo_chegada"),
+        F.col("receita_taxas_eur"),
+        F.col("num_contentores"),
+        F.col("peso_total_contentores_kg"),
+        F.coalesce(F.col("capacidadeteu"), F.lit(0)).alias("teu_total"),
+        F.coalesce(F.col("duracao_viagem_horas"), F.lit(0)).alias("duracao_viagem_horas"),
+    ]
 
 
 def _with_date_keys(rows: DataFrame, dates: DataFrame, dep: str = "datapartida", arr: str = "datachegada") -> DataFrame:

@@ -15,9 +15,14 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drydock.plans.batched_loads import load_voyage_file_in_batches
+from drydock.plans.first_use import member_first_use
+from drydock.plans.fleet import daily_fleet_snapshot
+from drydock.plans.key_repair import repair_key_collisions
 from drydock.plans.loads import enrich, load_operational, load_reports, load_voyage_file
+from drydock.plans.reconcile import facts_behind_source, refresh_changed_facts
 from drydock.session import checkpoint_dir, ensure_checkpoint_dir, fresh_folder
 from drydock.sources.tables import (
     LATER_ROWS_OF,
@@ -116,6 +121,28 @@ def _load_grown(wh: Warehouse, folder: str) -> Warehouse:
     return load_operational(wh, read_grown_sources(wh.spark, folder), label="operational-2").warehouse
 
 
+def collided(spark: SparkSession, folder: str) -> Warehouse:
+    """Both loads, then the operational one again on the grown source, which mistakes file members for its own."""
+    return _snapshot(spark, folder, "collided", (*GROWN, "viagens_csv"), lambda wh: _load_grown(wh, folder), after_file)
+
+
+def repaired(spark: SparkSession, folder: str) -> Warehouse:
+    """The collided warehouse with the file's members moved to keys from KEY_FLOOR on."""
+    return _snapshot(spark, folder, "repaired", (*GROWN, "viagens_csv"), lambda wh: repair_key_collisions(
+        wh, after_operational(spark, folder), after_file(spark, folder), read_grown_sources(spark, folder), KEY_FLOOR
+    ), collided)
+
+
+def refreshed(spark: SparkSession, folder: str) -> Warehouse:
+    """Two operational loads and the conditions file, then the corrective load on the grown source."""
+
+    def load(wh: Warehouse) -> Warehouse:
+        wh = enrich(wh, read_table(spark, folder, "condicoes_csv")).warehouse
+        return refresh_changed_facts(wh, read_grown_sources(spark, folder))
+
+    return _snapshot(spark, folder, "refreshed", (*GROWN, "condicoes_csv"), load, after_growth)
+
+
 # -- jobs over a folder of source tables -------------------------------------
 
 def etl_operational(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +180,38 @@ def etl_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return rerun(spark, folder).fact
 
 
+def etl_operational_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts after a second operational load on the grown source; ``carga`` tells which of the two wrote each."""
+    first, second = after_operational(spark, folder), after_growth(spark, folder)
+    added = second.added_since(first, "f_viagem")
+    return first.fact.withColumn("carga", F.lit(1)).unionByName(added.withColumn("carga", F.lit(2)))
+
+
+def facts_behind_grown_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded facts that late fees, late containers or changed voyages left out of date."""
+    return facts_behind_source(after_growth(spark, folder), read_grown_sources(spark, folder))
+
+
+def etl_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact table after the corrective load brought it back in line with the grown source."""
+    return refreshed(spark, folder).fact
+
+
+def etl_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact table after members of the voyage file were moved out of the way of source keys."""
+    return repaired(spark, folder).fact
+
+
+def fleet_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Voyages, vessels and cargo under way on each calendar day, after both loads."""
+    return daily_fleet_snapshot(after_file(spark, folder))
+
+
+def first_uses(spark: SparkSession, folder: str) -> DataFrame:
+    """The voyage and load that first used each dimension member, after both loads."""
+    return member_first_use(after_file(spark, folder))
+
+
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What each load of the standard run read, applied, skipped and added."""
     return load_reports(after_conditions(spark, folder))
