@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drydock.llm.collocations import mine_phrases
 from drydock.llm.decontaminate import find_passages as passages_of_benchmark
+from drydock.llm.fill_in_middle import fill_in_middle
 from drydock.llm.language_id import fit_languages, identify
 from drydock.llm.line_dedup import drop_repeated_lines
 from drydock.llm.near_dedup import near_duplicates
@@ -17,6 +19,7 @@ from drydock.llm.sharding import shard_by_size
 from drydock.llm.tables import held_out, read
 from drydock.llm.top_k import top_k_products
 from drydock.llm.toxicity import find_passages, fit_toxicity
+from drydock.llm.url_filter import judge_urls
 from drydock.llm.warc import assemble, measure_payloads, plan_captures, read_archives, resolve_revisits, write_archives
 from drydock.session import fresh_folder
 
@@ -91,3 +94,23 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of its near-duplicates."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+URL_RULES = {
+    "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
+}
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL with the verdict of the written rules or of its path template."""
+    return judge_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def documents_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut between lines and rearranged, with hashes of the output and of what it restores to."""
+    return fill_in_middle(read(spark, folder, "documents"), seed=7)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stick together best."""
+    return mine_phrases(read(spark, folder, "documents"))
