@@ -50,8 +50,8 @@ class Words:
         offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
         letters = pa.py_buffer(raw[kinds == 0])
         coded = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), letters]).dictionary_encode()
-        self.names, self.ids = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-        self.piece = np.cumsum(kinds == 2)[starts]
+        self.names, self.ids = coded.dictionary, coded.indices.to_numpy()
+        self.piece = np.searchsorted(np.flatnonzero(kinds == 2), starts).astype(np.int32)
 
 
 def automaton(words: Words, deepest: int, known: Callable[[pa.Array], np.ndarray] | None = None) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
@@ -62,7 +62,7 @@ def automaton(words: Words, deepest: int, known: Callable[[pa.Array], np.ndarray
     frequent.  If it is given, only phrases made of such pairs are followed.
     """
     size = len(words.names)
-    at, state, phrases = np.arange(len(words.ids)), words.ids, words.names
+    at, state, phrases = np.arange(len(words.ids), dtype=np.int32), words.ids, words.names
     yield 1, phrases, np.bincount(state, minlength=size)
     follows = None
     for level in range(2, deepest + 1):
@@ -73,7 +73,8 @@ def automaton(words: Words, deepest: int, known: Callable[[pa.Array], np.ndarray
         if follows is not None:
             go &= follows[last - 1]
         at, state, last = at[go], state[go], last[go]
-        arcs, state, weights = np.unique(state * size + words.ids[last], return_inverse=True, return_counts=True)
+        arcs, state, weights = np.unique(state.astype(np.int64) * size + words.ids[last], return_inverse=True, return_counts=True)
+        state = state.astype(np.int32)
         phrases = pc.binary_join_element_wise(phrases.take(pa.array(arcs // size)), words.names.take(pa.array(arcs % size)), " ")
         yield level, phrases, weights
         if level == 2 and known is not None:
@@ -103,7 +104,7 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str,
         yield lang, pa.concat_arrays(texts)
 
 
-def _weights(texts: DataFrame, levels: range, min_count: int, pairs: np.ndarray | None = None, portion: int = 8 << 20) -> DataFrame:
+def _weights(texts: DataFrame, levels: range, min_count: int, pairs: np.ndarray | None = None, portion: int = 2 << 20) -> DataFrame:
     """(lang, phrase, words, weight) of the phrases of ``levels`` words that occur ``min_count`` times.
 
     A row with an empty phrase of 0 words holds each language's number of words.
@@ -115,7 +116,8 @@ def _weights(texts: DataFrame, levels: range, min_count: int, pairs: np.ndarray
             words = Words(part)
 
             def known(phrases: pa.Array) -> np.ndarray:
-                keys = (xxhash.xxh64_intdigest(f"{lang}\t{p}", 42) % BITMAP_BITS for p in phrases.to_pylist())
+                parts = (phrases.slice(a, 50_000).to_pylist() for a in range(0, len(phrases), 50_000))
+                keys = (xxhash.xxh64_intdigest(f"{lang}\t{p}", 42) % BITMAP_BITS for part in parts for p in part)
                 place = np.fromiter(keys, np.int64, len(phrases))
                 return (bitmap.value[place >> 3] >> (place & 7) & 1).astype(bool)
 
