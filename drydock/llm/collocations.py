@@ -111,28 +111,32 @@ def _weights(texts: DataFrame, levels: range, min_count: int, pairs: np.ndarray
     """
     bitmap = None if pairs is None else texts.sparkSession.sparkContext.broadcast(pairs)
 
+    def states_of(lang: str, part: pa.Array) -> Iterator[pa.RecordBatch]:
+        def known(phrases: pa.Array) -> np.ndarray:
+            parts = (phrases.slice(a, 50_000).to_pylist() for a in range(0, len(phrases), 50_000))
+            keys = (xxhash.xxh64_intdigest(f"{lang}\t{p}", 42) % BITMAP_BITS for part in parts for p in part)
+            place = np.fromiter(keys, np.int64, len(phrases))
+            return (bitmap.value[place >> 3] >> (place & 7) & 1).astype(bool)
+
+        words = Words(part)
+        found = automaton(words, levels[-1], known if bitmap else None)
+        if levels[0] == 1:
+            found = chain([(0, pa.array([""]), np.array([len(words.ids)]))], found)
+        for level, phrases, weights in found:
+            if level and level not in levels:
+                continue
+            for a in range(0, len(phrases), 100_000):
+                rows = phrases.slice(a, 100_000)
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(pa.scalar(lang), len(rows)), rows, pa.repeat(pa.scalar(level, pa.int32()), len(rows)),
+                    pa.array(weights[a:a + 100_000], pa.int64()),
+                ], schema=ROW)
+
     def states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, part in _slices(batches, portion):
-            words = Words(part)
-
-            def known(phrases: pa.Array) -> np.ndarray:
-                parts = (phrases.slice(a, 50_000).to_pylist() for a in range(0, len(phrases), 50_000))
-                keys = (xxhash.xxh64_intdigest(f"{lang}\t{p}", 42) % BITMAP_BITS for part in parts for p in part)
-                place = np.fromiter(keys, np.int64, len(phrases))
-                return (bitmap.value[place >> 3] >> (place & 7) & 1).astype(bool)
-
-            found = automaton(words, levels[-1], known if bitmap else None)
-            if levels[0] == 1:
-                found = chain([(0, pa.array([""]), np.array([len(words.ids)]))], found)
-            for level, phrases, weights in found:
-                if level and level not in levels:
-                    continue
-                for a in range(0, len(phrases), 100_000):
-                    rows = phrases.slice(a, 100_000)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.repeat(pa.scalar(lang), len(rows)), rows, pa.repeat(pa.scalar(level, pa.int32()), len(rows)),
-                        pa.array(weights[a:a + 100_000], pa.int64()),
-                    ], schema=ROW)
+            yield from states_of(lang, part)
+            # Arrow would keep a portion's memory, also while a worker waits for its next task.
+            pa.default_memory_pool().release_unused()
 
     rows = texts.mapInArrow(states, "lang string, phrase string, words int, weight long")
     total = rows.groupBy("lang", "phrase", "words").agg(F.sum("weight").alias("weight"))
