@@ -10,14 +10,15 @@ language have.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drydock.llm.tables import settle
@@ -27,7 +28,7 @@ DISCOUNT = 0.75
 ALPHABET = 1 << 12  # share of the uniform law that an unseen character gets
 CACHED_WORDS = 250_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+SLICE = 250  # texts labelled together, which bounds memory
 
 
 def _chars(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +150,7 @@ class _Words(dict):
     def score_new(self) -> None:
         words, owners = [], []
         for i, chunk in enumerate(self.new):
-            for word in re.findall(r"[^\W\d_]+", chunk):
+            for word in regex.findall(r"\p{L}+", chunk):
                 words.append(word)
                 owners.append(i)
         fresh = np.zeros((len(self.new), self.rows.shape[1]))
@@ -165,7 +166,8 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     language, so rare languages are learned from all they have.  Three
     quarters of them, and at least one, teach the models; the rest show how
     high the cross-entropy of a language's own texts gets, which sets the
-    limits of rejection.  Texts without a letter teach nothing.
+    limits of rejection.  Texts without a letter teach nothing; if no text
+    teaches anything, the model knows no language.
     """
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
     usable = docs.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
@@ -178,7 +180,7 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
     tails = letters_in_context(words).toPandas()
     if tails.empty:
-        raise ValueError("no labelled text has a letter to learn from")
+        return LanguageModel([], [], [], [])
     model = train(tails)
     aside = identify(usable.filter(~teaches).select("lang", "text"), model).toPandas()
     usual = aside[aside.language == aside.lang].groupby("lang").cross_entropy
@@ -187,44 +189,73 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = False) -> DataFrame:
-    """Add ``language``, ``confidence`` (0 to 1), ``cross_entropy`` per character and ``rejected``.
+def _labels(model: LanguageModel) -> Callable[[pa.Array], dict[str, pa.Array]]:
+    """A function that labels texts, some hundred at a time, and remembers the words that it has scored."""
+    words = _Words(model)
+
+    def label(texts: pa.Array) -> dict[str, pa.Array]:
+        nonlocal words
+        if len(words) > CACHED_WORDS:
+            words = _Words(model)
+        rows = []
+        for value in texts:
+            chunks = (value.as_py() or "").lower().split()
+            rows.append(np.fromiter(map(words.__getitem__, chunks), np.int64, len(chunks)))
+        words.score_new()
+        sums = np.array([words.rows[r].sum(axis=0) for r in rows]).reshape(len(rows), len(model.languages) + 1)
+        chars = sums[:, -1]
+        entropy = -sums[:, :-1] / np.maximum(chars, 1)[:, None]
+        best = entropy.argmin(axis=1)
+        lowest = entropy[np.arange(len(rows)), best]
+        # Neighbouring characters depend on each other; about one in four counts as evidence.
+        evidence = np.minimum(chars, 400)[:, None] / 4
+        odds = np.exp(-(entropy - lowest[:, None]) * evidence).sum(axis=1)
+        none = chars == 0
+        limit = np.inf if model.limits is None else model.limits[best]
+        names = np.where(none, UNKNOWN, np.array(model.languages, object)[best])
+        return {
+            "language": pa.array(names, pa.string()), "confidence": pa.array(np.where(none, 0, 1 / odds)),
+            "cross_entropy": pa.array(np.where(none, np.nan, lowest), from_pandas=True), "rejected": pa.array(none | (lowest > limit)),
+        }
+
+    return label
+
+
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Add ``language``, ``confidence`` (0 to 1), ``cross_entropy`` per character and ``rejected``; the text is left out.
 
     A null text or one without a letter is ``und``, with confidence 0, and
-    rejected.  Ties go to the first language by name.  The text itself is left
-    out unless ``keep_text``.  Columns of ``docs`` with the new names are replaced.
+    rejected, as is every text if the model knows no language.  Ties go to the
+    first language by name.  Columns of ``docs`` with the new names are replaced.
     """
+    types = {"language": "string", "confidence": "double", "cross_entropy": "double", "rejected": "boolean"}
+    others = [c for c in docs.columns if c not in types and c != text]
+    if not model.languages:
+        nothing = {"language": F.lit(UNKNOWN), "confidence": F.lit(0.0), "cross_entropy": F.lit(None).cast("double"), "rejected": F.lit(True)}
+        return docs.select(*others, *[value.alias(name) for name, value in nothing.items()])
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    added = ["language", "confidence", "cross_entropy", "rejected"]
-    columns = [c for c in docs.columns if c not in added]
-    position = columns.index(text)
-    kept = [i for i in range(len(columns)) if keep_text or i != position]
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words = shared.value, _Words(shared.value)
-        for batch in (whole.slice(at, 250) for whole in batches for at in range(0, len(whole), 250)):
-            rows = []
-            for value in batch.column(position):
-                chunks = (value.as_py() or "").lower().split()
-                rows.append(np.fromiter(map(words.__getitem__, chunks), np.int64, len(chunks)))
-            words.score_new()
-            sums = np.array([words.rows[r].sum(axis=0) for r in rows]).reshape(len(rows), len(model.languages) + 1)
-            chars = sums[:, -1]
-            entropy = -sums[:, :-1] / np.maximum(chars, 1)[:, None]
-            best = entropy.argmin(axis=1)
-            lowest = entropy[np.arange(len(rows)), best]
-            # Neighbouring characters depend on each other; about one in four counts as evidence.
-            evidence = np.minimum(chars, 400)[:, None] / 4
-            odds = np.exp(-(entropy - lowest[:, None]) * evidence).sum(axis=1)
-            none = chars == 0
-            limit = np.inf if model.limits is None else model.limits[best]
-            names = np.where(none, UNKNOWN, np.array(model.languages, object)[best])
-            found = [pa.array(names, pa.string()), pa.array(np.where(none, 0, 1 / odds)),
-                     pa.array(np.where(none, np.nan, lowest), from_pandas=True), pa.array(none | (lowest > limit))]
-            if len(words) > CACHED_WORDS:
-                words = _Words(model)
-            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], *found], names=[*[columns[i] for i in kept], *added])
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for i, f in enumerate(docs.select(*columns).schema) if i in kept]
-    schema = ", ".join([*fields, "language string", "confidence double", "cross_entropy double", "rejected boolean"])
-    return docs.select(*columns).mapInArrow(label, schema)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = _labels(shared.value)
+        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, len(whole), SLICE)):
+            found = label(batch.column(len(others)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found.values()], names=[*others, *found])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others).schema]
+    return docs.select(*others, text).mapInArrow(rows, ", ".join([*fields, *[f"{name} {kind}" for name, kind in types.items()]]))
+
+
+def reads_like_a_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """Whether ``identify`` would keep a text.  Only the decision comes back from Python, so whole rows can be filtered by it."""
+    if not model.languages:
+        return F.lit(False)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def known(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        label = _labels(shared.value)
+        for texts in batches:
+            parts = [label(texts.slice(at, SLICE))["rejected"] for at in range(0, len(texts), SLICE)]
+            yield pc.invert(pa.concat_arrays(parts)) if parts else pa.array([], pa.bool_())
+
+    return known(text)

@@ -120,12 +120,12 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     runs = repeated_runs(docs, key, text, min_words)
     spans = runs.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
-    named = docs.withColumn("_version", F.xxhash64(text))
-    joined = named.join(spans, named[key].eqNullSafe(spans["doc"]) & (named["_version"] == spans["version"]), "left").drop("doc", "version", "_version")
-    gone = F.array_distinct(F.flatten(F.transform("_spans", lambda s: F.sequence(s["first"], s["last"]))))
-    joined = joined.withColumn("_gone", gone)
-    rest = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    return (
-        joined.withColumn(text, F.when(F.col("_gone").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col(text)))
-        .withColumn("lines_dropped", F.coalesce(F.size("_gone"), F.lit(0))).drop("_spans", "_gone")
-    )
+    # Columns of the documents may have any name, so they travel as one.
+    named = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    joined = named.join(spans, named["key"].eqNullSafe(spans["doc"]) & (named["hash"] == spans["version"]), "left")
+    joined = joined.withColumn("gone", F.array_distinct(F.flatten(F.transform("_spans", lambda s: F.sequence(s["first"], s["last"])))))
+    rest = F.array_join(F.filter(F.split(F.col("row").getField(text), "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    columns = {c: F.col("row").getField(c) for c in docs.columns}
+    columns[text] = F.when(F.col("gone").isNotNull(), rest).otherwise(columns[text])
+    columns["lines_dropped"] = F.coalesce(F.size("gone"), F.lit(0))
+    return joined.select(*[value.alias(name) for name, value in columns.items()])

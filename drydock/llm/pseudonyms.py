@@ -118,7 +118,8 @@ def pseudonym(found: Column, key: str) -> Column:
     address = F.concat_ws(".", *[(F.shiftright(other, s) % 256).cast("string") for s in (24, 16, 8, 0)])
 
     date = found
-    for sign, form in (("/", "dd/MM/yyyy"), (r"\.", "dd.MM.yyyy"), ("-", "yyyy-MM-dd")):
+    # Where both readings are dates, the day comes first.
+    for sign, form in (("/", "MM/dd/yyyy"), ("/", "dd/MM/yyyy"), (r"\.", "dd.MM.yyyy"), ("-", "yyyy-MM-dd")):
         day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         moved = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(day.cast("long"), *DAYS, key, "date").cast("int")), form)
         date = F.when(found.rlike(sign) & day.between(0, DAYS[0] * DAYS[1] - 1), moved).otherwise(date)
