@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from drydock.llm.decontaminate import find_passages
-from drydock.llm.language_id import fit_languages, identify
+from drydock.llm.language_id import fit_languages, reads_like_a_language
 from drydock.llm.line_dedup import drop_repeated_lines
 from drydock.llm.near_dedup import near_duplicates
 from drydock.llm.packing import pack
@@ -21,8 +21,7 @@ from drydock.llm.tables import read, settle
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those that read like none of the labelled languages."""
-    labelled = identify(docs, fit_languages(docs), keep_text=True)
-    return labelled.filter("not rejected").select(*docs.columns)
+    return docs.filter(reads_like_a_language(spark, fit_languages(docs), docs.text))
 
 
 def drop_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
