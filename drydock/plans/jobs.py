@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drydock.plans import forecast, quality, reports, sea_state, source_reports, voyage_files
+from drydock.plans import conflicts, forecast, journeys, quality, reports, sea_state, source_reports, voyage_files
 from drydock.plans.runs import after_conditions, after_file, after_operational
 from drydock.sources.tables import read_sources, read_table
 from drydock.sources.warehouse import empty_warehouse
@@ -112,6 +112,21 @@ def approx_distinct_containers(spark: SparkSession, folder: str) -> DataFrame:
     return source_reports.approx_distinct_containers(read_sources(spark, folder))
 
 
+def container_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every container's legs, with waits and breaks between them."""
+    return journeys.container_journeys(read_sources(spark, folder))
+
+
+def home_port_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals at the home port with the vessel's next departure."""
+    return journeys.home_port_calls(read_sources(spark, folder))
+
+
+def voyage_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the operational source and the voyage file disagree on a voyage."""
+    return conflicts.voyage_source_conflicts(read_sources(spark, folder), read_table(spark, folder, "viagens_csv"))
+
+
 # -- warehouse checks and quality -------------------------------------------------
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:

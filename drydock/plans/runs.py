@@ -22,6 +22,7 @@ from drydock.plans.first_use import member_first_use
 from drydock.plans.fleet import daily_fleet_snapshot
 from drydock.plans.key_repair import repair_key_collisions
 from drydock.plans.loads import enrich, load_operational, load_reports, load_voyage_file
+from drydock.plans.monthly_summary import read_summary, refresh_summary, store_summary
 from drydock.plans.reconcile import facts_behind_source, refresh_changed_facts
 from drydock.session import checkpoint_dir, ensure_checkpoint_dir, fresh_folder
 from drydock.sources.tables import (
@@ -212,6 +213,15 @@ def first_uses(spark: SparkSession, folder: str) -> DataFrame:
     return member_first_use(after_file(spark, folder))
 
 
+def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored monthly summary after a second operational load, refreshed only where months gained voyages."""
+    first, second = after_operational(spark, folder), after_growth(spark, folder)
+    stored = fresh_folder(spark, "summaries")
+    store_summary(first, stored)
+    refresh_summary(second, first, stored, version=2)
+    return read_summary(second, stored)
+
+
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What each load of the standard run read, applied, skipped and added."""
     return load_reports(after_conditions(spark, folder))
