@@ -9,7 +9,7 @@ through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
@@ -53,6 +53,28 @@ def next_key(df: DataFrame, key: str, floor: int | None = None) -> DataFrame:
     return df.agg(start.alias("_start"))
 
 
+def carry_over(buckets: DataFrame, bucket: str, value: str, combine: str, as_name: str) -> DataFrame:
+    """(bucket, as_name): the 'sum' or 'max' of ``value`` over all smaller buckets, NULL if there are none.
+
+    Buckets are as many as the data makes them: nearly one per row where ids
+    are spread over 64 bits.  So they are first totalled in blocks of
+    consecutive buckets, and only blocks, at most some million, are ordered
+    in one task.
+    """
+    total = {"sum": F.sum, "max": F.max}[combine]
+    blocks = buckets.select(bucket, value, F.floor(F.col(bucket) / F.lit(DEFAULT_BUCKET_WIDTH)).alias("_block"))
+
+    def before(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    per_block = blocks.groupBy("_block").agg(total(value).alias("_total"))
+    earlier = per_block.select("_block", total("_total").over(before(Window.orderBy("_block"))).alias("_earlier"))
+    inside = blocks.withColumn("_inside", total(value).over(before(Window.partitionBy("_block").orderBy(bucket))))
+    both = F.greatest("_earlier", "_inside") if combine == "max" else F.coalesce(
+        F.col("_earlier") + F.col("_inside"), F.col("_earlier"), F.col("_inside"))
+    return inside.join(earlier, "_block").select(bucket, both.alias(as_name))
+
+
 def assign_dense_keys(
     df: DataFrame,
     order: str,
@@ -66,7 +88,7 @@ def assign_dense_keys(
     ``order`` must be unique.  Rows are grouped into buckets of consecutive
     order values (by default floor(order / bucket_width), so a bucket holds at
     most ``bucket_width`` rows of a unique integer order).  A running sum over
-    the small table of bucket counts gives each bucket its offset, and
+    the bucket counts gives each bucket its offset (see ``carry_over``), and
     ``row_number`` numbers rows within the bucket.  The result does not
     depend on partitioning, and no window spans all rows.
 
@@ -75,8 +97,7 @@ def assign_dense_keys(
     b = bucket if bucket is not None else F.floor(F.col(order) / F.lit(bucket_width))
     tagged = df.withColumn("_bucket", b)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = carry_over(counts, "_bucket", "_n", "sum", "_before").select("_bucket", F.coalesce("_before", F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(F.col(order))
     ranked = tagged.withColumn("_rn", F.row_number().over(within)).join(offsets, "_bucket")
     if isinstance(start, DataFrame):

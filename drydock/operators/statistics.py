@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drydock.operators.ordering import DEFAULT_BUCKET_WIDTH
+from drydock.operators.ordering import DEFAULT_BUCKET_WIDTH, carry_over
 
 
 def exact_median(df: DataFrame, group: list[str], value: str, as_name: str = "mediana") -> DataFrame:
@@ -35,15 +35,14 @@ def max_before(
 ) -> DataFrame:
     """Largest ``value`` among rows with a smaller ``order`` (unique), per row.
 
-    Rows are bucketed by ranges of ``order``.  Each bucket's maximum goes into
-    a small table whose running maximum gives the best value of all earlier
+    Rows are bucketed by ranges of ``order``.  The running maximum over the
+    buckets' maxima (see ``carry_over``) gives the best value of all earlier
     buckets; a window within each bucket adds the earlier rows of the same
     bucket.  No window spans the whole table.
     """
     tagged = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket_width)))
     per_bucket = tagged.groupBy("_b").agg(F.max(value).alias("_bmax"))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_carry"))
+    carried = carry_over(per_bucket, "_b", "_bmax", "max", "_carry")
     within = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     out = tagged.withColumn("_local", F.max(value).over(within)).join(carried, "_b", "left")
     best = F.greatest(F.col("_local"), F.col("_carry"))

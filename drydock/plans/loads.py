@@ -5,7 +5,7 @@
 * ``load_voyage_file``: the first line of each voyage id not yet loaded
   becomes a fact; members are matched by natural key or minted.
 * ``enrich``: the last conditions line per voyage id overwrites sea state and
-  distance of that fact; the fact table is written as a new version.
+  distance of that fact; only the files that hold such facts are rewritten.
 
 Each load is a fixed number of Spark jobs whatever the row count: stage the
 rows to apply once (written under the warehouse folder on shared storage, so
@@ -17,7 +17,7 @@ is always safe.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -444,8 +444,8 @@ def enrich(wh: Warehouse, raw_lines: DataFrame, label: str = "enrich") -> LoadRe
 
     Every line's id and distance must parse, else nothing is written.  The
     last line per id wins even when its label is unknown (the state becomes
-    NULL).  Ids that are not facts do nothing; no fact is inserted.  The fact
-    table is written as a new version.
+    NULL).  Ids that are not facts do nothing; no fact is inserted.  Only the
+    files that hold a named fact are rewritten.
     """
     spark = wh.spark
     lines = condition_lines(raw_lines)
@@ -456,12 +456,19 @@ def enrich(wh: Warehouse, raw_lines: DataFrame, label: str = "enrich") -> LoadRe
         "distances that do not fit decimal(10,1)",
     )
     updates = winners.select(F.col("id_viagem").alias("idviagem"), "estado_mar", "distancia_km")
-    fact = wh.fact
-    updated = update_matched(fact, updates, "idviagem", ["estado_mar", "distancia_km"])
-    applied = updates.join(fact.select("idviagem"), "idviagem", "left_semi")
+    applied = updates.join(wh.fact.select("idviagem"), "idviagem", "left_semi")
     report = _report(spark, "enrich", _count(lines), _count(applied), {})
-    wh = replace_facts(wh, updated, label, {"cargas": report})
-    return LoadResult(wh, report)
+    touched = wh.files_with(FACT, updates, "idviagem")
+    if not touched:
+        wh = wh.commit(label=label, extra={"cargas": report})
+        return LoadResult(wh, report)
+    facts = replace(wh, tables={FACT: tuple(touched)}).fact
+    path = wh.write(FACT, update_matched(facts, updates, "idviagem", ["estado_mar", "distancia_km"]))
+    written = wh.written(FACT, path)
+    found = [key_report(written, written.limit(0), FACT), row_report(written, FACT, required=tuple(FOREIGN_KEYS))]
+    dims = {t: wh.read(t) for t in DIMENSION_TABLES}
+    raise_if_any(union_all([*found, _dangling(written, dims)]), "enriched facts not committed")
+    return LoadResult(wh.commit_rewritten(FACT, touched, path, label, {"cargas": report}), report)
 
 
 def load_reports(wh: Warehouse) -> DataFrame:

@@ -6,8 +6,9 @@ manifest (``<root>/_manifest/c<seq>``).  A table is the list of folders
 committed for it since it was last replaced, so:
 
 * an append adds a folder (dimension members, then facts);
-* a keyed update writes the whole table as a new version (a replacement),
-  because Parquet files cannot be updated in place;
+* a keyed update rewrites the files that hold a matched row into a new folder;
+  the table then lists that folder and the files that stay, because Parquet
+  files cannot be updated in place;
 * a handle (``Warehouse``) is an immutable snapshot, and the manifest lets a
   restarted job reopen the last committed state.  Folders written by a job
   that stopped before its manifest entry are simply not part of any table.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +111,36 @@ class Warehouse:
     def written(self, table: str, path: str) -> DataFrame:
         return replace(self, tables={table: (path,)}).read(table)
 
+    def files_with(self, table: str, keys: DataFrame, key: str) -> list[str]:
+        """The files of ``table`` that hold a row whose ``key`` is among ``keys``.
+
+        The driver reads file names only.
+        """
+        paths = self.tables.get(table, ())
+        if not paths:
+            return []
+        rows = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(*paths).select(key, F.col("_metadata.file_path").alias("file"))
+        return [r.file for r in rows.join(keys.select(key), key, "left_semi").select("file").distinct().collect()]
+
+    def commit_rewritten(self, table: str, files: list[str], path: str, label: str = "",
+                         extra: dict[str, DataFrame] | None = None) -> Warehouse:
+        """Put the folder ``path``, already written, in the place of ``files`` of ``table``; its other files stay."""
+        gone = {_short(f) for f in files}
+        folders = {f.split("/")[0] for f in gone}
+        kept: list[str] = []
+        replaced = 0
+        for stored in self.tables[table]:
+            if _short(stored) not in gone and _short(stored).split("/")[-1] not in folders:
+                kept.append(stored)
+                continue
+            held = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(stored).inputFiles()
+            others = [f for f in held if _short(f) not in gone]
+            replaced += len(held) - len(others)
+            kept += others
+        if replaced != len(gone):
+            raise ValueError(f"{len(gone)} files to replace, but {table} lists {replaced} of them")
+        return self.commit_written({table: tuple(kept)}, label, extra, replacements={table: path})
+
     def commit_written(
         self,
         appends: dict[str, tuple[str, ...]],
@@ -124,12 +156,12 @@ class Warehouse:
         seq = self.seq + 1
         tables = dict(self.tables)
         entries: list[tuple] = []
-        for table, paths in appends.items():
-            tables[table] = tables.get(table, ()) + tuple(paths)
-            entries.extend((seq, table, "append", p, label) for p in paths)
         for table, path in (replacements or {}).items():
             tables[table] = (path,)
             entries.append((seq, table, "replace", path, label))
+        for table, paths in appends.items():
+            tables[table] = tables.get(table, ()) + tuple(paths)
+            entries.extend((seq, table, "append", p, label) for p in paths)
         for name, df in (extra or {}).items():
             path = f"{self.root}/_{name}/{_attempt(seq)}"
             df.write.mode("errorifexists").parquet(path)
@@ -167,6 +199,11 @@ class Warehouse:
         return self.spark.read.parquet(*paths)
 
 
+def _short(path: str) -> str:
+    """The last two parts of a path: they tell files apart however Spark spells what comes before."""
+    return "/".join(unquote(path).rstrip("/").split("/")[-2:])
+
+
 def _attempt(seq: int) -> str:
     """A folder name of its own for each try at a commit: one that stopped before its manifest entry doesn't count."""
     return f"c{seq:06d}-{uuid.uuid4().hex[:12]}"

@@ -29,6 +29,16 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
         assert {r.o: r.id for r in got} == expected
 
 
+def test_sparse_orders_need_no_window_over_all_buckets(spark):
+    random.seed(9)
+    orders = sorted({random.randrange(-(1 << 62), 1 << 62) for _ in range(2000)}) + [(1 << 62) + i for i in range(50)]
+    df = spark.createDataFrame([(o, o % 1000) for o in orders], "o bigint, v bigint").repartition(7)
+    got = {r.o: r.id for r in assign_dense_keys(df, "o", "id", 5).collect()}
+    assert got == {o: i + 6 for i, o in enumerate(orders)}
+    best = {r.o: r.m for r in max_before(df, "o", "v", "m").collect()}
+    assert all(best[o] == max((p % 1000 for p in orders[:i]), default=None) for i, o in enumerate(orders))
+
+
 def test_next_key_with_floor(spark):
     df = spark.createDataFrame([(5,), (12,), (1_000_000_000_000_003,)], "id bigint")
     assert next_key(df, "id").first()[0] == 1_000_000_000_000_003

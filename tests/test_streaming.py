@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from drydock.plans.loads import enrich
 from drydock.schema import DIMENSION_TABLES, FACT, FILE_SCHEMAS, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from drydock.sources import warehouse
 from drydock.sources.warehouse import empty_warehouse, open_warehouse
@@ -58,3 +59,25 @@ def test_commit_after_a_stop_before_the_manifest(spark, scratch, monkeypatch):
         with pytest.raises(OSError):
             empty_warehouse(spark, f"{scratch}/wh").commit(appends={FACT: fact})
     assert open_warehouse(spark, f"{scratch}/wh").commit(appends={FACT: fact}).fact.count() == 1
+
+
+def test_a_small_batch_leaves_other_fact_files_alone(spark, scratch):
+    wh = empty_warehouse(spark, f"{scratch}/wh")
+    members = {t: spark.range(1).select(*[(F.lit(1) if i == 0 else F.lit(None)).cast(f.dataType).alias(f.name)
+                                          for i, f in enumerate(WAREHOUSE_SCHEMAS[t].fields)]) for t in DIMENSION_TABLES}
+    facts = spark.range(0, 40, 1, 4).select(F.col("id").alias("idviagem"), *[F.lit(1).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[FACT].fields[1:]])
+    wh = wh.commit(appends={FACT: facts, **members}).commit(appends={FACT: facts.withColumn("idviagem", F.col("idviagem") + 100)})
+    before = set(wh.fact.inputFiles())
+    schema = FILE_SCHEMAS["condicoes_csv"]
+
+    def conditions(ids):
+        return spark.createDataFrame([tuple({"linha": i, "id_viagem": str(i), "estado_mar": "calmo", "distancia_km": "77"}[c] for c in schema.fieldNames()) for i in ids], schema)
+
+    after = enrich(wh, conditions([3, 5, 999])).warehouse
+    assert len(before - set(after.fact.inputFiles())) == 1 and len(before) == 8
+    for state in (after, open_warehouse(spark, wh.root)):
+        assert sorted(r.idviagem for r in state.fact.collect()) == [*range(40), *range(100, 140)]
+        assert {r.idviagem for r in state.fact.where("distancia_km = 77").collect()} == {3, 5}
+    again = enrich(after, conditions([4, 120])).warehouse
+    assert {r.idviagem for r in again.fact.where("distancia_km = 77").collect()} == {3, 4, 5, 120} and again.fact.count() == 80
+    assert set(enrich(again, conditions([999])).warehouse.fact.inputFiles()) == set(again.fact.inputFiles())
