@@ -29,6 +29,7 @@ WORDS = 5
 BANDS, ROWS = 12, 4
 COMMON = 0.01  # share of the texts from which a shingle weighs less
 LEAST_WEIGHT = 0.8  # of a shingle that every text has; copies of one text stay similar even if it fills the corpus
+REPEATED = 0.2  # what a shingle can gain by repetition; a text stays similar to itself written many times over
 COUNTED_AT_ONCE = 2_000_000
 AT_ONCE = 64  # texts
 BLOCK_BYTES = 1 << 20  # of shingles, which a task compares with as many others at once
@@ -154,10 +155,10 @@ def common_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def weigh(found: np.ndarray, counts: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """TF-IDF weights: one for a rare shingle that occurs once."""
+    """TF-IDF weights: one for a rare shingle that occurs once, at most ``REPEATED`` more for one that occurs often."""
     weights = np.ones(len(found), np.float32)
     often = np.flatnonzero(counts > 1)
-    weights[often] += np.log(counts[often].astype(np.float32))
+    weights[often] += REPEATED * (1 - 1 / counts[often].astype(np.float32))
     keys, idf = common
     if len(keys):
         near = np.zeros(1 << 16, bool)
@@ -228,7 +229,11 @@ def sign(sets: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """The Jaccard similarity of two sets of shingles with weights, weighted or plain, whichever is higher."""
+    """The Jaccard similarity of two sets of shingles with weights, weighted or plain, whichever is higher.
+
+    Weights lie so close together that texts which are alike by one are
+    nearly so by the other, and signatures find both.
+    """
     (sa, wa), (sb, wb) = a, b
     _, at, to = np.intersect1d(sa, sb, assume_unique=True, return_indices=True)
     shared = np.minimum(wa[at], wb[to]).sum()
@@ -273,7 +278,7 @@ def similarities(left: list[tuple], right: list[tuple], common: tuple[np.ndarray
         owner = np.repeat(np.arange(len(texts)), [len(t[0]) for t in texts])
         idf, at = weigh(found, np.ones(len(found), np.uint16), common), np.repeat(np.arange(len(found)), counts)
         use = np.arange(len(at)) - np.repeat(np.cumsum(counts, dtype=np.int64) - counts, counts)
-        gain = np.where(use == 0, 1, np.log1p(1 / np.maximum(use, 1)))
+        gain = np.where(use == 0, 1, REPEATED / np.maximum(use * (use + 1.0), 1))
         return owner[at], found[at].astype(np.uint64) | (use.astype(np.uint64) << np.uint64(32)), (idf[at] * gain).astype(np.float32)
 
     (a, tokens, weights), (b, others, other_weights) = spread(left), spread(right)
@@ -319,6 +324,25 @@ def spanning(good: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
+def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """``pairs`` (``node``, ``anchor``) with the ``values`` of both, those of the anchor named ``anchor_``....
+
+    Values are wide and pairs are narrow, so only values that a pair needs
+    are moved.  ``pairs`` is a settled table: Spark then knows its size before
+    it plans, and sends few pairs to the values instead of shuffling these.
+    """
+    anchors = values.join(pairs.select(F.col("anchor").alias("node")).distinct(), "node", "left_semi")
+    return pairs.join(values, "node").join(anchors.toDF("anchor", *(f"anchor_{c}" for c in values.columns[1:])), "anchor")
+
+
+def distinct_buckets(nodes: DataFrame) -> DataFrame:
+    """``node`` and ``bucket`` of all buckets with several members, but one only of those with the same members."""
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members{seed}") for seed in (0, 1)]
+    filled = buckets.groupBy("bucket").agg(F.count("*").alias("n"), *members).filter("n > 1")
+    return buckets.join(filled.groupBy("n", "members0", "members1").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket")
+
+
 def remaining_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame, least: float, common: tuple[np.ndarray, np.ndarray], members: int) -> DataFrame:
     """Pairs of classes (``a``, ``b``) linked by similar texts of one bucket, from buckets of at least so many ``members``.
 
@@ -401,31 +425,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     """
     everyone = settle(shingle_sets(docs, key, text))
     common = common_shingles(everyone)
-    nodes = settle(sign(everyone, common)).groupBy("node").agg(F.min(F.struct("key", "bands", "signature")).alias("row")).select("node", "row.*")
-    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    buckets = settle(buckets.join(shared, "bucket"))
-    wanted = nodes.join(buckets.select("node").distinct(), "node").select("node", "key", "signature")
-    wanted = settle(wanted)
     # Of texts with equal shingles only the one with the smallest key is compared.
-    first = wanted.select(F.col("node").alias("of"), F.col("key").alias("least"))
+    nodes = settle(sign(everyone, common).groupBy("node").agg(F.min(F.struct("key", "bands", "signature")).alias("row")).select("node", "row.*"))
+    buckets = settle(distinct_buckets(nodes))
+    compared = settle(nodes.select("node", "key").join(buckets.select("node").distinct(), "node"))
+    signs = settle(nodes.select("node", "signature").join(compared.select("node"), "node", "left_semi"))
+    first = compared.select(F.col("node").alias("of"), F.col("key").alias("least"))
     sets = everyone.join(first, (F.col("node") == F.col("of")) & F.col("key").eqNullSafe(F.col("least")), "left_semi")
     sets = settle(sets.select("node", "shingles", "counts").dropDuplicates(["node"]))
 
-    labels = wanted.select("node", F.col("node").alias("root"))
+    labels = compared.select("node", F.col("node").alias("root"))
     for turn in range(rounds):
         members = buckets.join(labels, "node")
         order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")
         anchors = members.groupBy("bucket").agg(F.min(order).alias("first")).select("bucket", F.col("first.node").alias("anchor"), F.col("first.root").alias("anchor_root"))
-        pairs = members.join(anchors, "bucket").filter("root != anchor_root").select("node", "anchor").distinct()
-        signs = wanted.select("node", "signature")
-        other = signs.select(F.col("node").alias("anchor"), F.col("signature").alias("anchor_signature"))
+        pairs = settle(members.join(anchors, "bucket").filter("root != anchor_root").select("node", "anchor").distinct())
         # Signatures of similar texts hardly ever agree on so little.
-        likely = _agreement(pairs.join(signs, "node").join(other, "anchor")).filter(F.col("agree") >= least - 0.25)
+        likely = _agreement(with_both(pairs, signs)).filter(F.col("agree") >= least - 0.25)
         if turn == 0:  # most texts find their class with the likeliest anchor; the others try every one
             likely = likely.groupBy("node").agg(F.max_by("anchor", "agree").alias("anchor"))
-        tried = likely.join(sets, "node").join(sets.toDF("anchor", "anchor_shingles", "anchor_counts"), "anchor")
-        links = settle(_verified(tried, least, common))
+        links = settle(_verified(with_both(settle(likely.select("node", "anchor")), sets), least, common))
         if links.isEmpty():
             continue
         edges = links.join(labels, "node").select("anchor", F.col("root").alias("a")).join(
