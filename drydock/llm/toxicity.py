@@ -91,24 +91,27 @@ def first_uses(chunks: list[str], scores: np.ndarray, drift: float) -> np.ndarra
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments as (first, end, sum), in order, by one linear scan.
 
-    Each candidate keeps the totals before and after it.  A new positive
-    score joins the candidates back to the last one that began lower, if
-    that raises the sum; what remains in the end is maximal.
+    Each candidate keeps the totals before and after it, and which candidate
+    was the last to begin lower.  A new positive score joins the candidates
+    back to the last one that began lower, if that raises the sum; what
+    remains in the end is maximal.  Following the kept places skips whatever
+    an earlier search has passed, so no candidate is visited twice.
     """
     upto = np.cumsum(scores, dtype=np.float64)
-    held: list[tuple[int, int, float, float]] = []
+    held: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         first, low, high = i, float(upto[i] - scores[i]), float(upto[i])
+        back = len(held) - 1
         while True:
-            back = len(held) - 1
             while back >= 0 and held[back][2] >= low:
-                back -= 1
+                back = held[back][4]
             if back < 0 or held[back][3] >= high:
                 break
-            first, low = held[back][0], held[back][2]
+            joined = held[back]
             del held[back:]
-        held.append((first, i + 1, low, high))
-    return [(first, end, high - low) for first, end, low, high in held]
+            first, low, back = joined[0], joined[2], joined[4]
+        held.append((first, i + 1, low, high, back))
+    return [(first, end, high - low) for first, end, low, high, _ in held]
 
 
 def word_odds(labelled: DataFrame, text: str, toxic: str, prior_words: float = 6.0, drift: float = 1.0) -> ToxicityModel:
