@@ -199,7 +199,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         F.col("response_id").alias("refers_to"), F.col("capture").alias("of"),
         F.struct("payload_bytes", "payload_digest").alias("full"),
     )
-    return own.join(stored, "refers_to", "left").select(
+    # Responses refer to nothing: in the join they would all share one key.
+    revisits = own.filter("refers_to is not null").join(stored, "refers_to", "left")
+    others = own.filter("refers_to is null")
+    return revisits.unionByName(others, allowMissingColumns=True).select(
         "capture",
         F.coalesce("payload_bytes", "full.payload_bytes").alias("payload_bytes"),
         F.coalesce("payload_digest", "full.payload_digest").alias("payload_digest"),
