@@ -95,6 +95,22 @@ def test_batches_commit_members_before_facts(spark, scratch):
     assert again.done and again.commits == 0
 
 
+def test_recording_a_commit_runs_no_job(spark, scratch):
+    from drydock.sources.warehouse import empty_warehouse, open_warehouse
+
+    wh = empty_warehouse(spark, scratch)
+    path = wh.write("f_viagem", wh.fact)
+    spark.sparkContext.setJobGroup(scratch, "commits")
+    try:
+        for _ in range(3):
+            wh = wh.commit_written({"f_viagem": (path,)}, label="é")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    reopened = open_warehouse(spark, scratch)
+    assert (reopened.seq, reopened.tables, reopened.labels) == (3, wh.tables, ("é",))
+
+
 def test_sea_state_prediction_covers_every_unenriched_fact(spark):
     folder = sf_dir("sf0.001")
     predicted = jobs.predict_sea_state(spark, folder)
