@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from drydock.functions.measures import calendar_attributes
 from drydock.functions.text import match_text
-from drydock.operators.facts import only_new
+from drydock.operators.facts import by_key, only_new
 from drydock.operators.ordering import DEFAULT_BUCKET_WIDTH, assign_dense_keys, keep_first
 from drydock.schema import DimensionSpec
 
@@ -87,7 +87,7 @@ def resolve_by_natural_key(
         *[attributes[a].alias(a) for a in spec.attributes if a in attributes],
     )
     candidates = keep_first(keyed, names, "_ord")
-    joined = candidates.join(natural_key_lookup(dim, spec), names, "left")
+    joined = candidates.join(by_key(natural_key_lookup(dim, spec)), names, "left")
     matched = joined.where(F.col("_matched").isNotNull()).withColumn(spec.key, F.col("_matched"))
     fresh = joined.where(F.col("_matched").isNull())
     minted = assign_dense_keys(fresh, "_ord", spec.key, start, bucket_width=bucket_width)

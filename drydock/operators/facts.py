@@ -26,11 +26,21 @@ def distinct_count_and_sum(
     )
 
 
+def by_key(df: DataFrame) -> DataFrame:
+    """``df`` as the side of a join on a key that both sides hold once, or nearly.
+
+    Such a join is spread evenly by its key.  Spark would rather broadcast a
+    side whose compressed files look small, though it may hold millions of
+    rows, all of which then pass through the driver.
+    """
+    return df.hint("merge")
+
+
 def only_new(rows: DataFrame, existing: DataFrame, row_key: str, existing_key: str | None = None) -> DataFrame:
     """Rows whose key is not yet in ``existing`` (NOT EXISTS as an anti join)."""
     existing_key = existing_key or row_key
     keys = existing.select(F.col(existing_key).alias(row_key))
-    return rows.join(keys, row_key, "left_anti")
+    return rows.join(by_key(keys), row_key, "left_anti")
 
 
 def update_matched(fact: DataFrame, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -42,7 +52,7 @@ def update_matched(fact: DataFrame, updates: DataFrame, key: str, columns: list[
     renamed = updates.select(
         F.col(key), F.lit(True).alias("_matched"), *[F.col(c).alias(f"_new_{c}") for c in columns]
     )
-    joined = fact.join(renamed, key, "left")
+    joined = fact.join(by_key(renamed), key, "left")
     out = []
     for name in fact.columns:
         if name in columns:

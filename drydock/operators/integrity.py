@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drydock.functions.measures import does_not_fit
+from drydock.operators.facts import by_key
 from drydock.schema import FOREIGN_KEYS, TEXT_LIMITS, WAREHOUSE_SCHEMAS, primary_key
 
 
@@ -72,7 +73,7 @@ def foreign_key_report(fact: DataFrame, dimensions: dict[str, DataFrame]) -> Dat
         dimensions[dim_name].select(F.lit(column).alias("coluna"), F.col(dim_key).cast("bigint").alias("valor"))
         for column, (dim_name, dim_key) in FOREIGN_KEYS.items()
     ])
-    return values.join(keys, ["coluna", "valor"], "left_anti").select("coluna", "valor", "factos")
+    return values.join(by_key(keys), ["coluna", "valor"], "left_anti").select("coluna", "valor", "factos")
 
 
 def broken_values(df: DataFrame, table: str, required: tuple[str, ...] = ()) -> Column:
@@ -119,7 +120,7 @@ def key_report(new: DataFrame, existing: DataFrame, table: str) -> DataFrame:
     keys = new.groupBy(F.col(key).cast("bigint").alias("id")).agg(F.count(F.lit(1)).alias("_n"))
     taken = existing.select(F.col(key).cast("bigint").alias("id"), F.lit(True).alias("_taken"))
     rule = (F.when(F.col("id").isNull(), "nulo").when(F.col("_n") > 1, "repetido").when(F.col("_taken"), "existente"))
-    return keys.join(taken, "id", "left").withColumn("regra", rule).where(F.col("regra").isNotNull()).select(
+    return keys.join(by_key(taken), "id", "left").withColumn("regra", rule).where(F.col("regra").isNotNull()).select(
         F.lit(table).alias("tabela"), "id", "regra", F.lit(key).alias("coluna"), F.col("id").cast("string").alias("valor")
     )
 

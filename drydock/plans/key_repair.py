@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drydock.functions.impute import impute_sex
+from drydock.operators.facts import by_key
 from drydock.operators.integrity import union_all
 from drydock.plans.extract import vessels_with_company
 from drydock.plans.loads import replace_facts
@@ -57,7 +58,7 @@ def repair_key_collisions(wh: Warehouse, before_file: Warehouse, after_file: War
     if not moves:
         return wh
     by_file = after_file.added_since(before_file, FACT).select("idviagem", F.lit(True).alias("_file"))
-    facts = wh.fact.join(by_file, "idviagem", "left")
+    facts = wh.fact.join(by_key(by_file), "idviagem", "left")
     moved, wrong = {}, []
     for column, (table, _) in SHARED_KEYS.items():
         if table not in moves:

@@ -32,7 +32,7 @@ from drydock.operators.dimensions import (
     resolve_by_natural_key,
     resolve_dates,
 )
-from drydock.operators.facts import update_matched
+from drydock.operators.facts import by_key, update_matched
 from drydock.operators.integrity import (
     IntegrityError,
     foreign_key_report,
@@ -229,7 +229,7 @@ def plan_operational(wh: Warehouse, src: SourceTables, fanout: bool = False) ->
     spark = wh.spark
     voyages = qualified_voyages(src)
     loaded = wh.fact.select("idviagem", F.lit(True).alias("_loaded"))
-    flagged = voyages.join(loaded, "idviagem", "left").withColumn("_apply", F.col("_loaded").isNull())
+    flagged = voyages.join(by_key(loaded), "idviagem", "left").withColumn("_apply", F.col("_loaded").isNull())
     staged = wh.stage(flagged, "voyages")
     # Only voyages to load need totals, so a later load reads the children of few.
     new = wh.stage(extract_rows(with_child_totals(staged.where("_apply"), src, fanout)), "extract")
@@ -456,7 +456,7 @@ def enrich(wh: Warehouse, raw_lines: DataFrame, label: str = "enrich") -> LoadRe
         "distances that do not fit decimal(10,1)",
     )
     updates = winners.select(F.col("id_viagem").alias("idviagem"), "estado_mar", "distancia_km")
-    applied = updates.join(wh.fact.select("idviagem"), "idviagem", "left_semi")
+    applied = updates.join(by_key(wh.fact.select("idviagem")), "idviagem", "left_semi")
     report = _report(spark, "enrich", _count(lines), _count(applied), {})
     touched = wh.files_with(FACT, updates, "idviagem")
     if not touched:

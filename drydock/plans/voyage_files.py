@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from drydock.functions.parsing import parse_date_dmy, parse_decimal, parse_int
 from drydock.functions.text import map_sea_state, normalize_code
+from drydock.operators.facts import by_key
 from drydock.operators.ordering import keep_first, keep_last
 from drydock.schema import CONDITIONS_FILE_FIELDS, VOYAGE_FILE_FIELDS
 from drydock.sources.tables import read_table, text_fields
@@ -90,9 +91,9 @@ def lines_to_load(lines: DataFrame, loaded_ids: DataFrame | None = None) -> Data
     is parsed here; nothing else on a skipped line is looked at.
     """
     first = keep_first(lines.select("_id", "linha").where(F.col("_id").isNotNull()), ["_id"], "linha")
-    kept = lines.join(first, ["_id", "linha"], "left_semi")
+    kept = lines.join(by_key(first), ["_id", "linha"], "left_semi")
     if loaded_ids is not None:
-        kept = kept.join(loaded_ids.select(F.col("idviagem").alias("_id")), "_id", "left_anti")
+        kept = kept.join(by_key(loaded_ids.select(F.col("idviagem").alias("_id"))), "_id", "left_anti")
     return kept
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drydock.operators.facts import by_key
 from drydock.schema import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, conform
 
 MANIFEST_SCHEMA = T.StructType(
@@ -123,7 +124,7 @@ class Warehouse:
         if not paths:
             return []
         rows = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(*paths).select(key, F.col("_metadata.file_path").alias("file"))
-        return [r.file for r in rows.join(keys.select(key), key, "left_semi").select("file").distinct().collect()]
+        return [r.file for r in rows.join(by_key(keys.select(key)), key, "left_semi").select("file").distinct().collect()]
 
     def commit_rewritten(self, table: str, files: list[str], path: str, label: str = "",
                          extra: dict[str, DataFrame] | None = None) -> Warehouse:

@@ -88,3 +88,13 @@ def test_key_reports(spark):
     }
     fk = sorted(tuple(r) for r in foreign_key_report(fact, dims).collect())
     assert fk == [("d_barco_idbarco", 11, 1), ("d_tempo_chegada", 9, 1)]
+
+
+def test_joins_by_key_send_no_rows_through_the_driver(spark):
+    from drydock.operators.facts import only_new, update_matched
+
+    facts = spark.range(50).select("id", F.lit(None).cast("int").alias("v"))
+    updates = spark.range(40, 60).select("id", F.lit(1).alias("v"))
+    for joined, rows in ((update_matched(facts, updates, "id", ["v"]), 50), (only_new(updates, facts, "id"), 10)):
+        assert joined.count() == rows
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
