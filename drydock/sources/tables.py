@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drydock.operators.facts import by_key
 from drydock.schema import FILE_SCHEMAS, SOURCE_SCHEMAS
 
 
@@ -60,7 +61,7 @@ def read_sources(spark: SparkSession, folder: str) -> SourceTables:
 
 def lay_over(old: DataFrame, later: DataFrame, key: str) -> DataFrame:
     """``old`` with the rows of ``later``, each of which replaces the old row of the same ``key``."""
-    return old.join(later.select(key), key, "left_anti").select(*old.columns).unionByName(later)
+    return old.join(by_key(later.select(key)), key, "left_anti").select(*old.columns).unionByName(later)
 
 
 def read_grown_sources(spark: SparkSession, folder: str) -> SourceTables:

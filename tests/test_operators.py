@@ -98,3 +98,12 @@ def test_joins_by_key_send_no_rows_through_the_driver(spark):
     for joined, rows in ((update_matched(facts, updates, "id", ["v"]), 50), (only_new(updates, facts, "id"), 10)):
         assert joined.count() == rows
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_newer_rows_replace_older_ones_without_a_broadcast(spark):
+    from drydock.sources.tables import lay_over
+
+    old, later = (spark.range(*ids).select("id", F.lit(state).alias("state")) for ids, state in (((0, 9), "old"), ((6, 12), "new")))
+    grown = lay_over(old, later, "id")
+    assert {r.id: r.state for r in grown.collect()} == {i: "old" if i < 6 else "new" for i in range(12)} and grown.count() == 12
+    assert "Broadcast" not in grown._jdf.queryExecution().executedPlan().toString()
