@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drydock.operators.facts import by_key
 from drydock.operators.integrity import union_all
 from drydock.schema import FOREIGN_KEYS
 from drydock.sources.warehouse import Warehouse
@@ -28,10 +29,10 @@ def member_first_use(wh: Warehouse) -> DataFrame:
                      F.col("_o.carga"), F.col("idviagem"), F.col("_o.linha"))
     pairs = F.array(*[F.struct(F.lit(table.removeprefix("d_")).alias("dimensao"), F.col(c).cast("bigint").alias("id"))
                       for c, (table, _) in FOREIGN_KEYS.items()])
-    uses = wh.fact.join(first_note, "idviagem").select(place.alias("_uso"), F.explode(pairs).alias("_p"))
+    uses = wh.fact.join(by_key(first_note), "idviagem").select(place.alias("_uso"), F.explode(pairs).alias("_p"))
     first = uses.groupBy("_p.dimensao", "_p.id").agg(F.min("_uso").alias("_uso"))
     members = union_all([
         wh.read(table).select(F.lit(table.removeprefix("d_")).alias("dimensao"), F.col(key).cast("bigint").alias("id"))
         for table, key in dict.fromkeys(FOREIGN_KEYS.values())
     ])
-    return members.join(first, ["dimensao", "id"], "left").select("dimensao", "id", "_uso.carga", "_uso.idviagem", "_uso.linha")
+    return members.join(by_key(first), ["dimensao", "id"], "left").select("dimensao", "id", "_uso.carga", "_uso.idviagem", "_uso.linha")

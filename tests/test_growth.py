@@ -187,3 +187,8 @@ def test_later_rows_replace_older_ones(spark):
     old = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     later = spark.createDataFrame([(2, "c"), (3, None)], "k int, v string")
     assert {(r.k, r.v) for r in lay_over(old, later, "k").collect()} == {(1, "a"), (2, "c"), (3, None)}
+
+
+def test_first_uses_are_found_without_a_broadcast(spark):
+    plan = runs.first_uses(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
