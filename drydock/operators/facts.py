@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks to spread ``df`` over where each must hold its rows in memory.
+
+    A fixed number would make every task grow with the table.
+    """
+    return df.count() // ROWS_PER_TASK + 1
+
 
 def distinct_count_and_sum(
     df: DataFrame, key: str, distinct_col: str, sum_col: str, rows_as: str = "linhas"
@@ -36,11 +46,21 @@ def by_key(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def without(rows: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose ``keys`` no row of ``existing`` has; a NULL key is never held.
+
+    An outer join with a mark, because Spark moves an anti join below the
+    aggregation that reduced ``rows`` to one per key, and then shuffles and
+    sorts every row from before it.
+    """
+    held = existing.select(*keys, F.lit(True).alias("_held"))
+    return rows.join(by_key(held), keys, "left").where(F.col("_held").isNull()).select(*rows.columns)
+
+
 def only_new(rows: DataFrame, existing: DataFrame, row_key: str, existing_key: str | None = None) -> DataFrame:
-    """Rows whose key is not yet in ``existing`` (NOT EXISTS as an anti join)."""
+    """Rows whose key is not yet in ``existing`` (NOT EXISTS)."""
     existing_key = existing_key or row_key
-    keys = existing.select(F.col(existing_key).alias(row_key))
-    return rows.join(by_key(keys), row_key, "left_anti")
+    return without(rows, existing.select(F.col(existing_key).alias(row_key)), [row_key])
 
 
 def update_matched(fact: DataFrame, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drydock.functions.measures import does_not_fit
-from drydock.operators.facts import by_key
+from drydock.operators.facts import by_key, without
 from drydock.schema import FOREIGN_KEYS, TEXT_LIMITS, WAREHOUSE_SCHEMAS, primary_key
 
 
@@ -59,7 +59,7 @@ def foreign_key_report(fact: DataFrame, dimensions: dict[str, DataFrame]) -> Dat
 
     Each fact's references are exploded into (column, value) pairs and
     counted once, aggregating on the map side, so a member referred to by a
-    large share of facts costs one row per task; one anti join against every
+    large share of facts costs one row per task; one join with every
     dimension's keys, tagged with the referring column, finds the missing
     ones.
     """
@@ -73,7 +73,7 @@ def foreign_key_report(fact: DataFrame, dimensions: dict[str, DataFrame]) -> Dat
         dimensions[dim_name].select(F.lit(column).alias("coluna"), F.col(dim_key).cast("bigint").alias("valor"))
         for column, (dim_name, dim_key) in FOREIGN_KEYS.items()
     ])
-    return values.join(by_key(keys), ["coluna", "valor"], "left_anti").select("coluna", "valor", "factos")
+    return without(values, keys, ["coluna", "valor"])
 
 
 def broken_values(df: DataFrame, table: str, required: tuple[str, ...] = ()) -> Column:

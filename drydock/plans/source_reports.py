@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from drydock.functions.measures import micros_between
 from drydock.functions.text import COMPLETED_STATUS, match_text
+from drydock.operators.facts import tasks_for, without
 from drydock.operators.integrity import union_all
 from drydock.operators.statistics import max_before
 from drydock.plans.extract import bound_for_port, completed, qualified_voyages, with_child_totals
@@ -29,7 +30,8 @@ def source_dangling_references(src: SourceTables) -> DataFrame:
     """Referenced ids that do not exist, with the rows carrying each.
 
     Referencing rows are counted per value first (partial aggregation), so
-    the anti join sees one row per distinct value.
+    the join with the known ids sees one row per distinct value.  It gets
+    more tasks the more ids there are, as each task sorts its share of them.
     """
     counts, keys = [], []
     for table in dict.fromkeys(r[1] for r in RELATIONS):
@@ -42,7 +44,9 @@ def source_dangling_references(src: SourceTables) -> DataFrame:
         )
     for name, _, _, target, key in RELATIONS:
         keys.append(getattr(src, target).select(F.lit(name).alias("relacao"), F.col(key).alias("valor")))
-    return union_all(counts).join(union_all(keys), ["relacao", "valor"], "left_anti")
+    known = union_all(keys)
+    tasks, pair = tasks_for(known), ["relacao", "valor"]
+    return without(union_all(counts).repartition(tasks, *pair), known.repartition(tasks, *pair), pair)
 
 
 def duplicate_container_rows(src: SourceTables) -> DataFrame:
