@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drydock.functions.text import COMPLETED_STATUS, match_text
+from drydock.operators.facts import tasks_for
 from drydock.schema import SOURCE_SCHEMAS
 
 
@@ -41,7 +42,13 @@ def stream_container_totals(
 
 
 def container_totals_from_partials(partials: DataFrame) -> DataFrame:
-    pairs = partials.groupBy("viagem_idviagem", "idcontentor").agg(
+    """Current totals of all partial ones.
+
+    Few partials share a voyage and container, so combining them holds nearly
+    every row in memory.  The number of tasks therefore grows with the rows.
+    """
+    spread = partials.repartition(tasks_for(partials), "viagem_idviagem", "idcontentor")
+    pairs = spread.groupBy("viagem_idviagem", "idcontentor").agg(
         F.sum("linhas").alias("_rows"), F.sum("peso").alias("_w")
     )
     return pairs.groupBy("viagem_idviagem").agg(

@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from drydock.operators import facts
 from drydock.plans.loads import enrich
 from drydock.schema import DIMENSION_TABLES, FACT, FILE_SCHEMAS, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from drydock.sources import warehouse
 from drydock.sources.warehouse import empty_warehouse, open_warehouse
-from drydock.streaming.aggregates import stream_container_totals, stream_daily_departures
+from drydock.streaming.aggregates import container_totals_from_partials, stream_container_totals, stream_daily_departures
 from drydock.streaming.loads import stream_conditions
 
 
@@ -81,3 +82,11 @@ def test_a_small_batch_leaves_other_fact_files_alone(spark, scratch):
     again = enrich(after, conditions([4, 120])).warehouse
     assert {r.idviagem for r in again.fact.where("distancia_km = 77").collect()} == {3, 4, 5, 120} and again.fact.count() == 80
     assert set(enrich(again, conditions([999])).warehouse.fact.inputFiles()) == set(again.fact.inputFiles())
+
+
+def test_container_totals_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 10)
+    partials = spark.range(300).selectExpr("id % 3 as viagem_idviagem", "id % 150 as idcontentor", "1L as linhas", "cast(2 as decimal(12,3)) as peso")
+    totals = container_totals_from_partials(partials)
+    assert ", 31), REPARTITION_BY_NUM" in totals._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(map(int, r)) for r in totals.collect()} == {(v, 100, 50, 200) for v in range(3)}
