@@ -463,9 +463,10 @@ def enrich(wh: Warehouse, raw_lines: DataFrame, label: str = "enrich") -> LoadRe
         "distances that do not fit decimal(10,1)",
     )
     updates = winners.select(F.col("id_viagem").alias("idviagem"), "estado_mar", "distancia_km")
-    applied = updates.join(by_key(wh.fact.select("idviagem")), "idviagem", "left_semi")
-    report = _report(spark, "enrich", _count(lines), _count(applied), {})
-    touched = wh.files_with(FACT, updates, "idviagem")
+    matched = wh.files_with(FACT, updates, "idviagem")
+    touched = list(matched)
+    applied = spark.range(1).select(F.lit(sum(matched.values())).cast("bigint").alias("n"))
+    report = _report(spark, "enrich", _count(lines), applied, {})
     if not touched:
         wh = wh.commit(label=label, extra={"cargas": report})
         return LoadResult(wh, report)

@@ -115,16 +115,17 @@ class Warehouse:
     def written(self, table: str, path: str) -> DataFrame:
         return replace(self, tables={table: (path,)}).read(table)
 
-    def files_with(self, table: str, keys: DataFrame, key: str) -> list[str]:
-        """The files of ``table`` that hold a row whose ``key`` is among ``keys``.
+    def files_with(self, table: str, keys: DataFrame, key: str) -> dict[str, int]:
+        """The files of ``table`` that hold rows whose ``key`` is among ``keys``, with their number.
 
-        The driver reads file names only.
+        The driver reads file names and counts only.
         """
         paths = self.tables.get(table, ())
         if not paths:
-            return []
+            return {}
         rows = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(*paths).select(key, F.col("_metadata.file_path").alias("file"))
-        return [r.file for r in rows.join(by_key(keys.select(key)), key, "left_semi").select("file").distinct().collect()]
+        held = rows.join(by_key(keys.select(key)), key, "left_semi").groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+        return {r.file: r.n for r in held.collect()}
 
     def commit_rewritten(self, table: str, files: list[str], path: str, label: str = "",
                          extra: dict[str, DataFrame] | None = None) -> Warehouse:

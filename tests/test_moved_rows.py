@@ -3,7 +3,7 @@
 import pytest
 
 from drydock.plans.loads import load_voyage_file
-from drydock.schema import VOYAGE_FILE_FIELDS
+from drydock.schema import FACT, VOYAGE_FILE_FIELDS
 from drydock.sources.warehouse import Warehouse, empty_warehouse
 
 # made-up voyages: the second line repeats the first one's id
@@ -35,3 +35,9 @@ def voyage_file(spark, folder):
 def test_empty_table_needs_no_join(spark, scratch):
     joined = spark.range(5).toDF("idviagem").join(empty_warehouse(spark, scratch).fact, "idviagem", "left_anti")
     assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString() and joined.count() == 5
+
+
+def test_files_to_rewrite_come_with_their_number_of_rows(spark, scratch):
+    wh = load_voyage_file(empty_warehouse(spark, f"{scratch}/wh"), voyage_file(spark, scratch)).warehouse
+    found = wh.files_with(FACT, spark.createDataFrame([(8,), (7,), (9,)], "idviagem long"), "idviagem")
+    assert sum(found.values()) == 2
