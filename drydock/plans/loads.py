@@ -47,10 +47,14 @@ from drydock.plans.extract import bound_for_port, extract_rows, qualified_voyage
 from drydock.plans.voyage_files import (
     condition_failures,
     condition_lines,
-    stage_voyages,
+    field_failures,
+    first_lines,
+    parse_voyage_lines,
     unparsed_ids,
+    unparsed_lines,
     voyage_lines,
     winning_conditions,
+    with_voyage_id,
 )
 from drydock.schema import (
     D_DATE,
@@ -353,11 +357,16 @@ def plan_voyage_file(
     of first line.
     """
     spark = wh.spark
-    lines = voyage_lines(raw_lines)
-    raise_if_any(unparsed_ids(lines), "voyage ids that are not integers")
-    typed, failures = stage_voyages(lines, wh.fact)
-    raise_if_any(failures, "malformed fields on lines to load")
-    staged = wh.stage(typed, "lines")
+    lines = with_voyage_id(voyage_lines(raw_lines))
+    first = wh.stage(first_lines(lines, wh.fact), "first")
+    found = first.agg(F.count("_id").alias("ids"), F.count_if(F.col("_id").isNull()).alias("unparsed")).first()
+    if found.unparsed:
+        raise_if_any(unparsed_ids(lines), "voyage ids that are not integers")
+    # Whole lines move only if there are some to load, and are parsed once: a field that failed is NULL then.
+    kept = lines.join(by_key(first), ["_id", "linha"], "left_semi") if found.ids else lines.where(F.lit(False))
+    staged = wh.stage(parse_voyage_lines(kept), "lines")
+    if staged.agg(unparsed_lines(staged)).first()[0]:
+        raise_if_any(field_failures(kept), "malformed fields on lines to load")
 
     vessel_map = wh.stage(
         resolve_by_natural_key(

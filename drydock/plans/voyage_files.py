@@ -10,13 +10,15 @@ quarantine report can list them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drydock.functions.parsing import parse_date_dmy, parse_decimal, parse_int
 from drydock.functions.text import map_sea_state, normalize_code
-from drydock.operators.facts import by_key
+from drydock.operators.facts import by_key, only_new
 from drydock.operators.ordering import keep_first, keep_last
 from drydock.schema import CONDITIONS_FILE_FIELDS, VOYAGE_FILE_FIELDS
 from drydock.sources.tables import read_table, text_fields
@@ -84,17 +86,23 @@ def with_voyage_id(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_id", parse_int("idviagem", T.LongType()))
 
 
+def first_lines(lines: DataFrame, loaded_ids: DataFrame | None = None) -> DataFrame:
+    """``_id`` and ``linha`` of the first line of each id not yet loaded, and of the first whose id is no integer.
+
+    ``lines`` must carry ``_id`` (see :func:`with_voyage_id`).  Loaded ids
+    are left out here, while a line is no more than two numbers.
+    """
+    first = keep_first(lines.select("_id", "linha"), ["_id"], "linha")
+    return first if loaded_ids is None else only_new(first, loaded_ids, "_id", "idviagem")
+
+
 def lines_to_load(lines: DataFrame, loaded_ids: DataFrame | None = None) -> DataFrame:
     """Lines a load applies: first line of each integer id, id not yet loaded.
 
     ``lines`` must carry ``_id`` (see :func:`with_voyage_id`).  Only the id
     is parsed here; nothing else on a skipped line is looked at.
     """
-    first = keep_first(lines.select("_id", "linha").where(F.col("_id").isNotNull()), ["_id"], "linha")
-    kept = lines.join(by_key(first), ["_id", "linha"], "left_semi")
-    if loaded_ids is not None:
-        kept = kept.join(by_key(loaded_ids.select(F.col("idviagem").alias("_id"))), "_id", "left_anti")
-    return kept
+    return lines.join(by_key(first_lines(lines, loaded_ids)), ["_id", "linha"], "left_semi")
 
 
 def parse_voyage_lines(kept: DataFrame) -> DataFrame:
@@ -102,6 +110,11 @@ def parse_voyage_lines(kept: DataFrame) -> DataFrame:
     return kept.select(*[parsed_voyage_field(c).alias(c) if c != "linha" else F.col(c) for c in STAGED_VOYAGE_COLUMNS])
 
 
+def unparsed_lines(typed: DataFrame) -> Column:
+    """How many of the ``typed`` lines have a checked field that failed to parse."""
+    return F.count_if(reduce(Column.__or__, [F.col(f).isNull() for f in CHECKED_FIELDS]))
+
+
 def field_failures(lines: DataFrame, fields: tuple[str, ...] = CHECKED_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """(linha, idviagem_texto, campo, valor, *keep) per field of ``lines`` that fails, found in one scan."""
     failed = [F.when(parsed_voyage_field(f).isNull(), F.struct(F.lit(f).alias("campo"), F.col(f).alias("valor")))

@@ -37,6 +37,15 @@ def test_empty_table_needs_no_join(spark, scratch):
     assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString() and joined.count() == 5
 
 
+def test_lines_already_loaded_are_not_moved(spark, scratch, plans):
+    lines = voyage_file(spark, scratch)
+    once = load_voyage_file(empty_warehouse(spark, f"{scratch}/wh"), lines).warehouse
+    assert "Join" in plans["lines"]
+    twice = load_voyage_file(once, lines).warehouse
+    assert "Relation" not in plans["lines"].replace("LocalRelation", "")
+    assert sorted(r.idviagem for r in twice.fact.collect()) == [7, 8]
+
+
 def test_files_to_rewrite_come_with_their_number_of_rows(spark, scratch):
     wh = load_voyage_file(empty_warehouse(spark, f"{scratch}/wh"), voyage_file(spark, scratch)).warehouse
     found = wh.files_with(FACT, spark.createDataFrame([(8,), (7,), (9,)], "idviagem long"), "idviagem")
