@@ -67,6 +67,7 @@ def resolve_by_natural_key(
     start: DataFrame,
     derive: Callable[[DataFrame], DataFrame] | None = None,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    stage: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> DataFrame:
     """Map each distinct normalised key of ``rows`` to a member id.
 
@@ -74,7 +75,8 @@ def resolve_by_natural_key(
     ``rows``; the first row (smallest ``order``) of a key supplies a new
     member's spelling.  ``derive`` adds attributes computed from the key
     (columns ``_k0``...) to minted members.  ``start`` is a one-row frame with
-    ``_start``, the key after which new members are numbered.
+    ``_start``, the key after which new members are numbered.  ``stage`` may
+    store the distinct keys, which are needed several times.
 
     Returns the key columns, ``spec.key``, ``_new`` and the attributes.  Rows
     are reduced to distinct keys before any join, so a key carried by a large
@@ -87,7 +89,7 @@ def resolve_by_natural_key(
         *[attributes[a].alias(a) for a in spec.attributes if a in attributes],
     )
     candidates = keep_first(keyed, names, "_ord")
-    joined = candidates.join(by_key(natural_key_lookup(dim, spec)), names, "left")
+    joined = stage(candidates.join(by_key(natural_key_lookup(dim, spec)), names, "left"))
     matched = joined.where(F.col("_matched").isNotNull()).withColumn(spec.key, F.col("_matched"))
     fresh = joined.where(F.col("_matched").isNull())
     minted = assign_dense_keys(fresh, "_ord", spec.key, start, bucket_width=bucket_width)

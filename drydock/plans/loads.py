@@ -377,6 +377,7 @@ def plan_voyage_file(
             },
             "linha", next_key(wh.read(D_VESSEL), "idbarco", key_floor),
             derive=lambda m: m.withColumn("tamanho", impute_vessel_size(*[F.col(k) for k in key_names(VESSEL_SPEC)])),
+            stage=lambda df: wh.stage(df, "vessel-keys"),
         ),
         "vessels",
     )
@@ -387,7 +388,7 @@ def plan_voyage_file(
                 "nome": F.col("nomecondutor"), "idade": F.col("idadecondutor"),
                 "certificacao": F.col("certificacao"), "sexo": F.col("sexo"),
             },
-            "linha", next_key(wh.read(D_SKIPPER), "idcondutor", key_floor),
+            "linha", next_key(wh.read(D_SKIPPER), "idcondutor", key_floor), stage=lambda df: wh.stage(df, "skipper-keys"),
         ),
         "skippers",
     )
@@ -395,7 +396,7 @@ def plan_voyage_file(
         resolve_by_natural_key(
             wh.read(D_LOCATION), staged, LOCATION_SPEC,
             {"cidade": F.col("cidade_origem"), "pais": F.col("pais_origem")},
-            "linha", next_key(wh.read(D_LOCATION), "idlocalizacao", key_floor),
+            "linha", next_key(wh.read(D_LOCATION), "idlocalizacao", key_floor), stage=lambda df: wh.stage(df, "location-keys"),
         ),
         "locations",
     )

@@ -46,6 +46,12 @@ def test_lines_already_loaded_are_not_moved(spark, scratch, plans):
     assert sorted(r.idviagem for r in twice.fact.collect()) == [7, 8]
 
 
+def test_keys_of_members_are_reduced_once(spark, scratch, plans):
+    loaded = load_voyage_file(empty_warehouse(spark, f"{scratch}/wh"), voyage_file(spark, scratch)).warehouse
+    assert all("min_by" not in plans[name] for name in ("vessels", "skippers", "locations"))
+    assert [loaded.read(t).count() for t in ("d_barco", "d_condutor", "d_localizacao")] == [1, 2, 1]
+
+
 def test_files_to_rewrite_come_with_their_number_of_rows(spark, scratch):
     wh = load_voyage_file(empty_warehouse(spark, f"{scratch}/wh"), voyage_file(spark, scratch)).warehouse
     found = wh.files_with(FACT, spark.createDataFrame([(8,), (7,), (9,)], "idviagem long"), "idviagem")
