@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drydock.llm.tables import settle
+from drydock.llm.tables import likely_among, settle
 
 WORDS = 5
 BANDS, ROWS = 12, 4
@@ -327,12 +327,12 @@ def spanning(good: np.ndarray) -> list[tuple[int, int]]:
 def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """``pairs`` (``node``, ``anchor``) with the ``values`` of both, those of the anchor named ``anchor_``....
 
-    Values are wide and pairs are narrow, so only values that a pair needs
-    are moved.  ``pairs`` is a settled table: Spark then knows its size before
-    it plans, and sends few pairs to the values instead of shuffling these.
+    Values are wide and pairs are narrow, so hardly any values are moved but
+    those that a pair needs.  ``pairs`` is a settled table: Spark then knows its
+    size before it plans, and sends few pairs to the values instead of shuffling these.
     """
-    anchors = values.join(pairs.select(F.col("anchor").alias("node")).distinct(), "node", "left_semi")
-    return pairs.join(values, "node").join(anchors.toDF("anchor", *(f"anchor_{c}" for c in values.columns[1:])), "anchor")
+    own, anchors = (likely_among(values, pairs.select(F.col(side).alias("node"))) for side in ("node", "anchor"))
+    return pairs.join(own, "node").join(anchors.toDF("anchor", *(f"anchor_{c}" for c in values.columns[1:])), "anchor")
 
 
 def distinct_buckets(nodes: DataFrame) -> DataFrame:
@@ -362,7 +362,7 @@ def remaining_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame, leas
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     outside = placed.filter("root != main").select("bucket", "node", "root", F.lit(True).alias("outside"), own("rows").alias("row"), every("columns").alias("column"))
     everyone = placed.select("bucket", "node", "root", F.lit(False).alias("outside"), own("columns").alias("column"), every("rows").alias("row"))
-    work = outside.unionByName(everyone).join(sets, "node").select("bucket", "row", "column", "outside", "root", "shingles", "counts")
+    work = outside.unionByName(everyone).join(likely_among(sets, placed.select("node")), "node").select("bucket", "row", "column", "outside", "root", "shingles", "counts")
     work = work.repartition("bucket", "row", "column").sortWithinPartitions("bucket", "row", "column")
 
     def compare(texts: list[tuple]) -> list[tuple[int, int]]:
@@ -429,10 +429,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     nodes = settle(sign(everyone, common).groupBy("node").agg(F.min(F.struct("key", "bands", "signature")).alias("row")).select("node", "row.*"))
     buckets = settle(distinct_buckets(nodes))
     compared = settle(nodes.select("node", "key").join(buckets.select("node").distinct(), "node"))
-    signs = settle(nodes.select("node", "signature").join(compared.select("node"), "node", "left_semi"))
-    first = compared.select(F.col("node").alias("of"), F.col("key").alias("least"))
-    sets = everyone.join(first, (F.col("node") == F.col("of")) & F.col("key").eqNullSafe(F.col("least")), "left_semi")
-    sets = settle(sets.select("node", "shingles", "counts").dropDuplicates(["node"]))
+    signs = settle(likely_among(nodes.select("node", "signature"), compared.select("node")).join(compared.select("node"), "node", "left_semi"))
+    # Most texts are like no other.  Their shingles stay where they are, and so do those of copies.
+    sets = likely_among(everyone, compared.select("node", "key")).select("node", "shingles", "counts").dropDuplicates(["node"])
+    sets = settle(sets.join(compared.select("node"), "node", "left_semi"))
 
     labels = compared.select("node", F.col("node").alias("root"))
     for turn in range(rounds):

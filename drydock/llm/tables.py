@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from drydock.session import fresh_folder
 
+BITS_EACH, MOST_BITS = 32, 1 << 27
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -24,6 +26,23 @@ def settle(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose values in the columns of ``wanted`` are not among its rows.
+
+    A join of two large tables moves every row of both.  This filter moves
+    none of ``rows``, so it saves a later join the wide ones that would find no
+    partner.  It sends a bitmap of hashes to all tasks: ``BITS_EACH`` bits for each
+    wanted row, in all at most ``MOST_BITS``.  Beyond that more rows pass in vain,
+    but a row that is wanted always passes.  ``wanted`` is read twice.
+    """
+    bits = min(max(BITS_EACH * wanted.count(), 1), MOST_BITS)
+    place = F.pmod(F.xxhash64(*wanted.columns), F.lit(bits)) + 1
+    part, at = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmaps), (part == F.col("_part")) & (F.getbit(byte, (at % 8).cast("int")) == 1), "left_semi")
+
+
 def held_out(key: Column, folds: int, fold: int) -> Column:
     """Whether a row belongs to the fold kept away from training."""
     return F.crc32(key.cast("string").cast("binary")) % folds == fold
